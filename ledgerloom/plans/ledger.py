@@ -248,7 +248,7 @@ def flow_fact(flows: DataFrame, dimension: DataFrame, rates: DataFrame, run_ts:
         .join(dst, F.col("to_account_name") == F.col("_to_name"))
         .join(F.broadcast(r), F.col("transaction_date") == F.col("_rate_date"), "left")
     )
-    in_euros = F.col("_to_currency") == "Euro"
+    in_euros = F.coalesce(F.col("_to_currency") == "Euro", F.lit(False))
     pounds, euros = two_currencies(F.col("amount"), F.col("_r"), ~in_euros, in_euros)
     return j.select(
         "transaction_date",
