@@ -7,12 +7,15 @@ state (merges, streams, builds) write under the session's warehouse folder.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.config import BuildConfig
-from ledgerloom.plans import reports
+from ledgerloom.plans import audits, fx, reports
 from ledgerloom.plans.models import Models
 from ledgerloom.sources.readers import Sources
+from ledgerloom.sources.warehouse import Warehouse
 
 
 def models(spark: SparkSession, source_dir: str, config: BuildConfig | None = None) -> Models:
@@ -103,3 +106,64 @@ def asset_monthly_gain(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly investment gain of each asset net of flows."""
     m = models(spark, source_dir)
     return reports.asset_monthly_gain(m["asset_values"], m["asset_cashflows"])
+
+
+# -------------------------------------------------------- ledger analyses, audits
+
+TRIAL_BALANCE_CUTOFF = dt.date(2024, 6, 30)
+
+
+def trial_balance_as_of(spark: SparkSession, source_dir: str, as_of: dt.date = TRIAL_BALANCE_CUTOFF) -> DataFrame:
+    """Trial balance at a cut-off date."""
+    m = models(spark, source_dir)
+    return audits.trial_balance_as_of(m["ledger_legs"], m.src.accounts, m.src.account_types, as_of)
+
+
+def daily_account_balances(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Running balance of every account on each day it moves."""
+    return audits.daily_account_balances(models(spark, source_dir)["ledger_legs"])
+
+
+def account_activity_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Activity profile of every account."""
+    s = Sources.read(spark, source_dir)
+    return audits.account_activity_summary(s.ledger_entries, s.transactions, s.accounts, s.entry_types)
+
+
+def monthly_flow_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly totals of money moved between each pair of accounts."""
+    return audits.monthly_flow_matrix(models(spark, source_dir)["journal_flows"])
+
+
+def unbalanced_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Transactions whose debits and credits do not balance."""
+    s = Sources.read(spark, source_dir)
+    return audits.unbalanced_transactions(s.ledger_entries, s.transactions, s.entry_types)
+
+
+def orphan_ledger_entries(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Legs the ledger models drop, with the reason; stored as a quarantine table."""
+    s = Sources.read(spark, source_dir)
+    orphans = audits.orphan_ledger_entries(s.ledger_entries, s.transactions, s.accounts, s.entry_types, s.account_types)
+    return Warehouse.of(spark).write_table("quarantine", "orphan_ledger_entries", orphans)
+
+
+def account_name_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accounts whose names collide once upper-cased."""
+    return audits.account_name_collisions(Sources.read(spark, source_dir).accounts)
+
+
+def unmatched_valuations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Valuation names matching no product, with their likely product."""
+    s = Sources.read(spark, source_dir)
+    return audits.unmatched_valuations(s.asset_valuations, s.asset_products)
+
+
+def valuation_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product-months with more than one valuation."""
+    return audits.valuation_conflicts(Sources.read(spark, source_dir).asset_valuations)
+
+
+def rate_revision_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How often and how far each quoted day's ECB rate was revised."""
+    return fx.rate_revision_audit(Sources.read(spark, source_dir).exchange_rates)
