@@ -12,7 +12,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.config import BuildConfig
-from ledgerloom.plans import audits, fx, reports
+from ledgerloom.operators.hierarchy import account_paths
+from ledgerloom.plans import audits, fx, hierarchy, reports
 from ledgerloom.plans.models import Models
 from ledgerloom.sources.readers import Sources
 from ledgerloom.sources.warehouse import Warehouse
@@ -167,3 +168,17 @@ def valuation_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
 def rate_revision_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """How often and how far each quoted day's ECB rate was revised."""
     return fx.rate_revision_audit(Sources.read(spark, source_dir).exchange_rates)
+
+
+# ------------------------------------------------------------------ hierarchy
+
+
+def account_hierarchy_paths(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Full ancestry of every account: root, depth and name path."""
+    return hierarchy.account_hierarchy_paths(Sources.read(spark, source_dir).accounts)
+
+
+def hierarchy_rollup_balances(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly movement of every account rolled up through the hierarchy."""
+    m = models(spark, source_dir)
+    return hierarchy.hierarchy_rollup_balances(m["ledger_legs"], account_paths(m.src.accounts))
