@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.config import BuildConfig
 from ledgerloom.operators.hierarchy import account_paths
-from ledgerloom.plans import audits, fx, hierarchy, reports
+from ledgerloom.plans import approx, audits, fx, hierarchy, reports
 from ledgerloom.plans.models import Models
 from ledgerloom.sources.readers import Sources
 from ledgerloom.sources.warehouse import Warehouse
@@ -182,3 +182,23 @@ def hierarchy_rollup_balances(spark: SparkSession, source_dir: str) -> DataFrame
     """Monthly movement of every account rolled up through the hierarchy."""
     m = models(spark, source_dir)
     return hierarchy.hierarchy_rollup_balances(m["ledger_legs"], account_paths(m.src.accounts))
+
+
+# ---------------------------------------------------------- approximate queries
+
+
+def approx_active_accounts_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate number of active accounts and transactions per month."""
+    s = Sources.read(spark, source_dir)
+    return approx.approx_active_accounts_monthly(s.ledger_entries, s.transactions)
+
+
+def approx_expense_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median and 90th-percentile purchase size per expense account and year."""
+    s = Sources.read(spark, source_dir)
+    return approx.approx_expense_quantiles(s.ledger_entries, s.transactions, s.accounts, s.entry_types, s.account_types)
+
+
+def approx_frequent_descriptions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The most frequent transaction descriptions (recurring payees, standing orders)."""
+    return approx.frequent_descriptions(Sources.read(spark, source_dir).transactions)
