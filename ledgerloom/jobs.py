@@ -8,12 +8,13 @@ state (merges, streams, builds) write under the session's warehouse folder.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.config import BuildConfig
 from ledgerloom.operators.hierarchy import account_paths
-from ledgerloom.plans import approx, audits, fx, hierarchy, reports
+from ledgerloom.plans import approx, audits, build, fx, hierarchy, intake, reports
 from ledgerloom.plans.models import Models
 from ledgerloom.sources.readers import Sources
 from ledgerloom.sources.warehouse import Warehouse
@@ -202,3 +203,41 @@ def approx_expense_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
 def approx_frequent_descriptions(spark: SparkSession, source_dir: str) -> DataFrame:
     """The most frequent transaction descriptions (recurring payees, standing orders)."""
     return approx.frequent_descriptions(Sources.read(spark, source_dir).transactions)
+
+
+# ------------------------------------------------------- intake, build, quality
+
+
+def source_load(spark: SparkSession, source_dir: str, config: BuildConfig | None = None) -> DataFrame:
+    """Load the nine sources with declared schemas into the raw layer and
+    report rows, NULL cells and repeated rows of each."""
+    cfg = config or BuildConfig()
+    wh = Warehouse.of(spark)
+    parts = [intake.load_report(name, wh.write_table(cfg.layer("raw"), name, df))
+             for name, df in Sources.read(spark, source_dir).items()]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def source_quarantine(spark: SparkSession, source_dir: str, config: BuildConfig | None = None) -> DataFrame:
+    """Split legs, valuations, rates and accounts into clean and quarantined
+    rows (both stored) and count the rejects per reason."""
+    cfg = config or BuildConfig()
+    wh = Warehouse.of(spark)
+    rejected = {}
+    for split in intake.quarantine_splits(Sources.read(spark, source_dir)):
+        wh.write_table(cfg.layer("clean"), split.source, split.clean)
+        rejected[split.source] = wh.write_table(cfg.layer("quarantine"), split.source, split.rejected)
+    return intake.reject_counts(rejected)
+
+
+def daily_build(spark: SparkSession, source_dir: str, config: BuildConfig | None = None) -> DataFrame:
+    """Rebuild all published models in dependency order; report their row counts."""
+    m = models(spark, source_dir, config)
+    built = build.build_all(m, Warehouse.of(spark))
+    return build.build_report(m, built)
+
+
+def quality_suite(spark: SparkSession, source_dir: str, config: BuildConfig | None = None) -> DataFrame:
+    """Rebuild the models, then run every declared data test on them."""
+    m = models(spark, source_dir, config)
+    return build.quality_report(build.build_all(m, Warehouse.of(spark)))

@@ -45,3 +45,20 @@ def repeated_rows(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Rows whose ``cols`` tuple occurs more than once (NULLs equal)."""
     w = Window.partitionBy(*cols)
     return df.withColumn("_n", F.count(F.lit(1)).over(w)).where(F.col("_n") > 1).drop("_n")
+
+
+def replicate(df: DataFrame, copies: Column, chunk: int = 4096) -> DataFrame:
+    """Emit each row ``copies`` times.
+
+    A row wanting many copies first becomes one row per chunk of at most
+    ``chunk`` copies; those rows are spread over the partitions before the
+    second expansion, so one heavily repeated row never builds a large array
+    or a large output in a single task.
+    """
+    n = F.coalesce(copies, F.lit(0)).cast("bigint")
+    chunks = df.withColumn("_n", n).where(F.col("_n") > 0).withColumn(
+        "_chunk", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((F.col("_n") - 1) / chunk).cast("bigint")))
+    )
+    size = F.least(F.lit(chunk).cast("bigint"), F.col("_n") - F.col("_chunk") * chunk)
+    spread = chunks.repartition(F.col("_chunk"), *[F.col(c) for c in df.columns[:1]])
+    return spread.withColumn("_k", F.explode(F.sequence(F.lit(1).cast("bigint"), size))).drop("_n", "_chunk", "_k")
