@@ -18,6 +18,7 @@ from ledgerloom.plans import approx, audits, build, fx, hierarchy, intake, repor
 from ledgerloom.plans.models import Models
 from ledgerloom.sources.readers import Sources
 from ledgerloom.sources.warehouse import Warehouse
+from ledgerloom.streaming import ledger_streams
 
 
 def models(spark: SparkSession, source_dir: str, config: BuildConfig | None = None) -> Models:
@@ -241,3 +242,36 @@ def quality_suite(spark: SparkSession, source_dir: str, config: BuildConfig | No
     """Rebuild the models, then run every declared data test on them."""
     m = models(spark, source_dir, config)
     return build.quality_report(build.build_all(m, Warehouse.of(spark)))
+
+
+# ------------------------------------------------------------------ streaming
+
+
+def stream_account_balances(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every account's balance, kept current as journal legs stream in."""
+    spec = ledger_streams.stream_spec(spark, source_dir, "ledger_entries", "account_balances")
+    return ledger_streams.run_account_balances(spark, spec, Sources.read(spark, source_dir))
+
+
+def stream_ledger_monthly_movements(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each account's monthly signed movement, kept current as legs stream in."""
+    spec = ledger_streams.stream_spec(spark, source_dir, "ledger_entries", "ledger_monthly_movements")
+    return ledger_streams.run_ledger_monthly_movements(spark, spec, Sources.read(spark, source_dir))
+
+
+def stream_latest_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The current ECB rate per quoted day and currency as quotes stream in."""
+    spec = ledger_streams.stream_spec(spark, source_dir, "exchange_rates", "latest_rates")
+    return ledger_streams.run_latest_rates(spark, spec)
+
+
+def stream_unbalanced_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Alerts for transactions whose streamed legs do not balance."""
+    spec = ledger_streams.stream_spec(spark, source_dir, "ledger_entries", "unbalanced_alerts")
+    return ledger_streams.run_unbalanced_alerts(spark, spec, Sources.read(spark, source_dir))
+
+
+def stream_journal_flows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """From-to flows derived continuously as journal legs stream in."""
+    spec = ledger_streams.stream_spec(spark, source_dir, "ledger_entries", "journal_flows")
+    return ledger_streams.run_journal_flows(spark, spec, Sources.read(spark, source_dir))

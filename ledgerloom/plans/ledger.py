@@ -134,14 +134,15 @@ def ledger_legs(
 # ---------------------------------------------------------------- journal flows
 
 
-def journal_flows(legs: DataFrame) -> DataFrame:
+def journal_flows(legs: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """From-to flows: each origin leg paired with every other-named leg.
 
     A transaction with a ``Revenue`` leg originates at its revenue legs,
     any other at its ``Credit`` legs.  The revenue flag is a window over the
     transaction, and the pairing is one self-join on ``transaction_id``; both
     reuse the hash partitioning of the legs by transaction, so the flows cost
-    a single shuffle of the legs.
+    a single shuffle of the legs.  ``carry`` names origin-leg columns to keep
+    in front of the flow columns.
     """
     is_rev_leg = F.coalesce(F.col("account_type_name") == "Revenue", F.lit(False))
     flagged = legs.withColumn(
@@ -155,6 +156,7 @@ def journal_flows(legs: DataFrame) -> DataFrame:
     return o.join(
         d, (F.col("o.transaction_id") == F.col("d.transaction_id")) & (F.col("o.account_name") != F.col("d.account_name"))
     ).select(
+        *[F.col(f"o.{c}").alias(c) for c in carry],
         F.col("o.transaction_date").alias("transaction_date"),
         F.col("o.transaction_description").alias("transaction_description"),
         F.col("o.account_name").alias("from_account_name"),
