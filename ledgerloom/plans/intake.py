@@ -117,3 +117,30 @@ def reject_counts(rejected: dict[str, DataFrame]) -> DataFrame:
     parts = [df.groupBy("reason").agg(F.count(F.lit(1)).alias("rejected_rows")).select(
         F.lit(name).alias("source"), "reason", "rejected_rows") for name, df in rejected.items()]
     return reduce(DataFrame.unionByName, parts)
+
+
+SHEET_SOURCES = ("asset_products", "asset_valuations", "mm_presentation_ranges")
+
+
+def import_sheets(spark, csv_paths: dict[str, str], warehouse, layer: str) -> dict[str, DataFrame]:
+    """Read sheet exports with their declared schemas and store them as raw
+    tables; a row that does not parse fails the import."""
+    from ledgerloom.sources.sheets import read_sheet_csv
+
+    return {name: warehouse.write_table(layer, name, read_sheet_csv(spark, path, name)) for name, path in csv_paths.items()}
+
+
+def sheet_import_report(imported: dict[str, DataFrame], originals: dict[str, DataFrame]) -> DataFrame:
+    """Per source: rows imported and rows paired one-to-one with equal
+    original rows (equal to both counts when the round trip is exact)."""
+    from ledgerloom.sources.sheets import bag_overlap
+
+    parts = [
+        df.agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(name).alias("source"),
+            F.col("row_count").cast("bigint").alias("row_count"),
+            bag_overlap(df, originals[name]).select("rows_matching").scalar().alias("rows_matching"),
+        )
+        for name, df in imported.items()
+    ]
+    return reduce(DataFrame.unionByName, parts)
