@@ -33,7 +33,20 @@ def newest_revision(quotes: DataFrame, keys: list[str]) -> DataFrame:
     return latest_per_key(quotes, keys, [F.col("creation_date").desc(), F.col("exchange_rate").desc_nulls_last()])
 
 
+def kept_quotes(gbp: DataFrame, usd: DataFrame) -> DataFrame:
+    """The newest revision of each (date, currency) quote: columns date,
+    ``_cur`` (``GBP`` or ``USD``), exchange_rate and creation_date."""
+    quotes = gbp.withColumn("_cur", F.lit("GBP")).unionByName(usd.withColumn("_cur", F.lit("USD")))
+    return newest_revision(quotes, ["date", "_cur"]).select("date", "_cur", "exchange_rate", "creation_date")
+
+
 def euro_exchange_rates(gbp: DataFrame, usd: DataFrame, run_ts: dt.datetime) -> DataFrame:
+    """Gap-free daily calendar of pounds and dollars per euro (see
+    :func:`calendar_from_kept`)."""
+    return calendar_from_kept(kept_quotes(gbp, usd), run_ts)
+
+
+def calendar_from_kept(kept: DataFrame, run_ts: dt.datetime) -> DataFrame:
     """Gap-free daily calendar of pounds and dollars per euro.
 
     Quoted days carry that day's newest revision of each currency (source
@@ -42,8 +55,6 @@ def euro_exchange_rates(gbp: DataFrame, usd: DataFrame, run_ts: dt.datetime) ->
     calendar has one row per day, so its single ordered window is bounded by
     the number of days, not by the data volume.
     """
-    quotes = gbp.withColumn("_cur", F.lit("GBP")).unionByName(usd.withColumn("_cur", F.lit("USD")))
-    kept = newest_revision(quotes, ["date", "_cur"])
     is_gbp, is_usd = F.col("_cur") == "GBP", F.col("_cur") == "USD"
     quoted = kept.groupBy("date").agg(
         F.max(F.when(is_gbp, F.col("exchange_rate"))).alias("gbp"),

@@ -288,7 +288,9 @@ def _dimension_by_upper_name(dimension: DataFrame) -> DataFrame:
     )
 
 
-def _ledger_book_rows(amounts: DataFrame, amount_col: str, dimension: DataFrame, rates: DataFrame, run_ts) -> DataFrame:
+def ledger_book_rows(
+    amounts: DataFrame, amount_col: str, dimension: DataFrame, rates: DataFrame, run_ts, carry: tuple[str, ...] = ()
+) -> DataFrame:
     """Attach dimension rows by upper-cased name and convert at the date's rate."""
     dim = _dimension_by_upper_name(dimension)
     r = rates.select(F.col("date").alias("_rate_date"), F.col("ratio_to_gbp").alias("_r"))
@@ -298,6 +300,7 @@ def _ledger_book_rows(amounts: DataFrame, amount_col: str, dimension: DataFrame,
     euro_stock = F.coalesce(F.col("_euro_stock"), F.lit(False))
     pounds, euros = two_currencies(F.col(amount_col), F.col("_r"), ~euro_stock, euro_stock)
     return j.select(
+        *carry,
         F.lit(LEDGER_BOOK).alias("ledger_book_name"),
         F.col("date"),
         F.col("account_id"),
@@ -343,7 +346,7 @@ def gl_monthly_periodic_snapshot(
 ) -> DataFrame:
     """Monthly signed movement per account (ledger book) stacked with every
     asset valuation (asset book), in pounds and euros."""
-    ledger = _ledger_book_rows(monthly_movements_by_name(legs), "movement", dimension, rates, run_ts)
+    ledger = ledger_book_rows(monthly_movements_by_name(legs), "movement", dimension, rates, run_ts)
     assets = asset_book_rows(asset_valuations, asset_products, dimension, rates, run_ts)
     return ledger.unionByName(assets)
 
@@ -380,5 +383,5 @@ def gl_monthly_accumulating_snapshot(
     """Running balance of every non-root account at every month end of the
     ledger's span, converted after accumulating at the month-end rate."""
     balances = running_balances_by_name(monthly_movements_by_name(legs), accounts, transactions)
-    return _ledger_book_rows(balances, "balance", dimension, rates, run_ts)
+    return ledger_book_rows(balances, "balance", dimension, rates, run_ts)
 
