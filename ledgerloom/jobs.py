@@ -14,7 +14,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.config import BuildConfig
 from ledgerloom.operators.hierarchy import account_paths
-from ledgerloom.plans import approx, audits, build, fx, hierarchy, intake, reports
+from ledgerloom.plans import (
+    anomalies,
+    approx,
+    audits,
+    build,
+    categorize,
+    forecasting,
+    fx,
+    hierarchy,
+    intake,
+    reports,
+    returns,
+)
 from ledgerloom.plans.models import Models
 from ledgerloom.sources.readers import Sources
 from ledgerloom.sources.warehouse import Warehouse
@@ -275,3 +287,42 @@ def stream_journal_flows(spark: SparkSession, source_dir: str) -> DataFrame:
     """From-to flows derived continuously as journal legs stream in."""
     spec = ledger_streams.stream_spec(spark, source_dir, "ledger_entries", "journal_flows")
     return ledger_streams.run_journal_flows(spark, spec, Sources.read(spark, source_dir))
+
+
+# ---------------------------------------------------------------- analytics
+
+
+def irr_per_entity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Annualized internal rate of return of every investment series."""
+    m = models(spark, source_dir)
+    return returns.irr_per_entity(
+        {
+            "asset": m["irr_all_accounts"],
+            "total": m["irr_total_portfolio"]
+            .unionByName(m["irr_total_funds"])
+            .unionByName(m["irr_total_shares"])
+            .unionByName(m["irr_total_privatepension"]),
+            "company": m["irr_per_company"],
+            "underlying": m["irr_per_underlying"],
+        }
+    )
+
+
+def valuation_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Next month's valuation of each asset, with backtest errors."""
+    m = models(spark, source_dir)
+    return forecasting.valuation_forecast(reports.asset_monthly_gain(m["asset_values"], m["asset_cashflows"]))
+
+
+def spending_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Purchases far above their account's spending of the past year."""
+    s = Sources.read(spark, source_dir)
+    return anomalies.spending_anomalies(
+        anomalies.purchases(s.ledger_entries, s.transactions, s.accounts, s.entry_types, s.account_types)
+    )
+
+
+def transaction_category_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Expense category of held-out purchases, predicted from description and amount."""
+    s = Sources.read(spark, source_dir)
+    return categorize.transaction_category_model(s.ledger_entries, s.transactions, s.accounts, s.entry_types)
