@@ -11,6 +11,7 @@ import datetime as dt
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerloom.config import BuildConfig
 from ledgerloom.operators.hierarchy import account_paths
@@ -295,17 +296,8 @@ def stream_journal_flows(spark: SparkSession, source_dir: str) -> DataFrame:
 def irr_per_entity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Annualized internal rate of return of every investment series."""
     m = models(spark, source_dir)
-    return returns.irr_per_entity(
-        {
-            "asset": m["irr_all_accounts"],
-            "total": m["irr_total_portfolio"]
-            .unionByName(m["irr_total_funds"])
-            .unionByName(m["irr_total_shares"])
-            .unionByName(m["irr_total_privatepension"]),
-            "company": m["irr_per_company"],
-            "underlying": m["irr_per_underlying"],
-        }
-    )
+    per_asset = m["irr_all_accounts"].withColumn("scope", F.lit("asset"))
+    return returns.irr_per_entity(per_asset.unionByName(m["scoped_series"]))
 
 
 def valuation_forecast(spark: SparkSession, source_dir: str) -> DataFrame:

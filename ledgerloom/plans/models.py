@@ -93,7 +93,10 @@ class Models:
         return fx.usd_ecb_exchange_rates(self.src.exchange_rates)
 
     def _build_euro_exchange_rates(self) -> DataFrame:
-        return fx.euro_exchange_rates(self["gbp_ecb_exchange_rates"], self["usd_ecb_exchange_rates"], self.cfg.run_ts)
+        # One row per calendar day, read by most models: cached once rather
+        # than rebuilt from the quote feed at every use.
+        rates = fx.euro_exchange_rates(self["gbp_ecb_exchange_rates"], self["usd_ecb_exchange_rates"], self.cfg.run_ts)
+        return rates.persist()
 
     # ------------------------------------------------------------------ ledger
 
@@ -132,78 +135,68 @@ class Models:
     def _build_asset_profits(self) -> DataFrame:
         return portfolio.asset_profits(self["asset_values"], self["asset_cashflows"])
 
-    def _profit(self, product_filter) -> DataFrame:
-        return portfolio.profit_consolidated(self["asset_profits"], self["asset_values"], self.src.asset_products, product_filter)
+    def _build_scoped_profits(self) -> DataFrame:
+        return portfolio.scoped_profits(self["asset_profits"], self["asset_values"], self.src.asset_products)
+
+    def _build_scoped_series(self) -> DataFrame:
+        return portfolio.scoped_series(
+            self["asset_values"], self["asset_cashflows"], self.src.asset_products, self["scoped_profits"], self.cfg.gap
+        )
+
+    def _profit(self, scope: str) -> DataFrame:
+        p = self["scoped_profits"].where(F.col("scope") == scope)
+        if scope in portfolio.KEYED_SCOPES:
+            key = portfolio.KEYED_SCOPES[scope]
+            return p.select("first_day_of_month", F.col("entity").alias(key), "profit_accumulated")
+        return p.select("first_day_of_month", "profit_accumulated")
 
     def _build_profit_consolidated_all(self) -> DataFrame:
-        return self._profit(None)
+        return self._profit(portfolio.PORTFOLIO)
 
     def _build_profit_consolidated_funds(self) -> DataFrame:
-        return self._profit(F.col("product_category") == "Investment Fund")
+        return self._profit("funds")
 
     def _build_profit_consolidated_shares(self) -> DataFrame:
-        return self._profit(F.col("product_category") == "Shares")
+        return self._profit("shares")
 
     def _build_profit_consolidated_privatepension(self) -> DataFrame:
-        return self._profit(F.col("pension_plan"))
+        return self._profit("pension")
 
     def _build_profit_consolidated_per_company(self) -> DataFrame:
-        return portfolio.profit_consolidated_per_key(
-            self["asset_profits"], self["asset_values"], self.src.asset_products, "company_name"
-        )
+        return self._profit("company")
 
     def _build_profit_consolidated_per_underlying(self) -> DataFrame:
-        return portfolio.profit_consolidated_per_key(
-            self["asset_profits"], self["asset_values"], self.src.asset_products, "underlying_product_name"
-        )
+        return self._profit("underlying")
 
     def _build_irr_all_accounts(self) -> DataFrame:
         return portfolio.irr_all_accounts(
             self["asset_values"], self["asset_cashflows"], self.cfg.gap, self.cfg.excluded_asset_months
         )
 
-    def _total(self, product_filter, profit: str, label: str) -> DataFrame:
-        return portfolio.irr_total(
-            self["asset_values"], self["asset_cashflows"], self.src.asset_products, product_filter,
-            self[profit], self.cfg.gap, label,
-        )
+    def _series(self, scope: str) -> DataFrame:
+        return self["scoped_series"].where(F.col("scope") == scope).select(*portfolio.SERIES_COLUMNS)
 
     def _build_irr_total_portfolio(self) -> DataFrame:
-        return self._total(None, "profit_consolidated_all", "Total Portfolio")
+        return self._series(portfolio.PORTFOLIO)
 
     def _build_irr_total_funds(self) -> DataFrame:
-        return self._total(F.col("product_category") == "Investment Fund", "profit_consolidated_funds", "Total Investment Funds")
+        return self._series("funds")
 
     def _build_irr_total_shares(self) -> DataFrame:
-        return self._total(F.col("product_category") == "Shares", "profit_consolidated_shares", "Total Shares")
+        return self._series("shares")
 
     def _build_irr_total_privatepension(self) -> DataFrame:
-        return self._total(F.col("pension_plan"), "profit_consolidated_privatepension", "Total Pension Plan")
+        return self._series("pension")
 
     def _build_irr_per_company(self) -> DataFrame:
-        return portfolio.irr_per_key(
-            self["asset_values"], self["asset_cashflows"], self.src.asset_products, "company_name",
-            self["profit_consolidated_per_company"], self.cfg.gap, drop_null_key=False,
-        )
+        return self._series("company")
 
     def _build_irr_per_underlying(self) -> DataFrame:
-        return portfolio.irr_per_key(
-            self["asset_values"], self["asset_cashflows"], self.src.asset_products, "underlying_product_name",
-            self["profit_consolidated_per_underlying"], self.cfg.gap, drop_null_key=True,
-        )
+        return self._series("underlying")
 
     def _build_cashflows(self) -> DataFrame:
-        return portfolio.stack_series(
-            [
-                self["irr_all_accounts"],
-                self["irr_total_portfolio"],
-                self["irr_total_funds"],
-                self["irr_total_shares"],
-                self["irr_total_privatepension"],
-                self["irr_per_company"],
-                self["irr_per_underlying"],
-            ]
-        )
+        """Per-asset series stacked with every scope's series, read once."""
+        return portfolio.stack_series([self["irr_all_accounts"], self["scoped_series"]])
 
     # ----------------------------------------------------------------- reports
 

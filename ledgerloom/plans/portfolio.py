@@ -13,7 +13,7 @@ from ledgerloom.config import GapPatch
 from ledgerloom.functions.calendar import month_start, next_month_start
 from ledgerloom.functions.ledger import is_credit, is_revenue_type
 from ledgerloom.functions.money import round_cents, to_money
-from ledgerloom.operators.series import gap_rows, global_month_spine, month_spine, running_total
+from ledgerloom.operators.series import gap_rows, month_spine, running_total
 
 STOCK_MARKET = "Stock Market"
 SERIES_COLUMNS = ["entity_name", "first_day_of_month", "value", "inflow", "outflow"]
@@ -80,46 +80,6 @@ def _match_products(df: DataFrame, name_col: str, products: DataFrame, keep: Seq
     return df.join(p, F.col(name_col) == F.col("_pname")).drop("_pname")
 
 
-def profit_consolidated(
-    profits: DataFrame, values: DataFrame, products: DataFrame, product_filter: Column | None = None
-) -> DataFrame:
-    """Cumulative realized profit for every month of the whole valuation span.
-
-    One profit counts once per matching product row passing the filter.  The
-    spine has one row per month, so the ordered window is bounded by the
-    calendar.
-    """
-    prods = products if product_filter is None else products.where(product_filter)
-    monthly = (
-        _match_products(profits, "entity_name", prods, [])
-        .groupBy("first_day_of_month")
-        .agg(to_money(F.sum("profit")).alias("_p"))
-    )
-    spine = global_month_spine(values, "first_day_of_month", "first_day_of_month")
-    dense = spine.join(monthly, "first_day_of_month", "left").withColumn("_p", F.coalesce(F.col("_p"), _zero()))
-    return dense.select(
-        "first_day_of_month", to_money(running_total(F.col("_p"), [], "first_day_of_month")).alias("profit_accumulated")
-    )
-
-
-def profit_consolidated_per_key(profits: DataFrame, values: DataFrame, products: DataFrame, key: str) -> DataFrame:
-    """Cumulative realized profit per product attribute ``key`` (company or
-    underlying), over each key's own valuation span; NULL keys get no rows."""
-    matched_values = _match_products(values, "entity_name", products, [key]).where(F.col(key).isNotNull())
-    spans = matched_values.groupBy(key).agg(F.min("first_day_of_month").alias("_lo"), F.max("first_day_of_month").alias("_hi"))
-    spine = spans.select(key, month_spine(F.col("_lo"), F.col("_hi"), "first_day_of_month"))
-    monthly = (
-        _match_products(profits, "entity_name", products, [key])
-        .where(F.col(key).isNotNull())
-        .groupBy(key, "first_day_of_month")
-        .agg(to_money(F.sum("profit")).alias("_p"))
-    )
-    dense = spine.join(monthly, [key, "first_day_of_month"], "left").withColumn("_p", F.coalesce(F.col("_p"), _zero()))
-    return dense.select(
-        "first_day_of_month", key, to_money(running_total(F.col("_p"), [key], "first_day_of_month")).alias("profit_accumulated")
-    )
-
-
 def irr_all_accounts(
     values: DataFrame, cashflows: DataFrame, gap: GapPatch | None, excluded: Sequence[tuple] = ()
 ) -> DataFrame:
@@ -143,87 +103,126 @@ def irr_all_accounts(
     )
 
 
-def grouped_series(
-    values: DataFrame,
-    cashflows: DataFrame,
-    profit: DataFrame,
-    gap: GapPatch | None,
-    entity: Column,
-    key_in_profit: str | None,
-) -> DataFrame:
-    """Monthly series of a group of assets: summed values plus the group's
-    cumulative realized profit, with summed flows.
-
-    ``values`` and ``cashflows`` carry the group key in column ``_entity``
-    (already filtered and product-matched); ``profit`` carries
-    ``profit_accumulated`` per month and, for keyed groups, per
-    ``key_in_profit``.  Gap months are appended with the anchor month's sum.
-    The group key joins with ``=``, so a NULL group matches no flows or profit.
+def stack_series(series: Sequence[DataFrame]) -> DataFrame:
+    """Bag union of series, each projected onto the common columns."""
+    return reduce(DataFrame.unionByName, [s.select(*SERIES_COLUMNS) for s in series])
+
+
+
+# ------------------------------------------------------ all scopes in one pass
+
+PORTFOLIO = "portfolio"
+GLOBAL_SCOPES = {
+    PORTFOLIO: "Total Portfolio",
+    "funds": "Total Investment Funds",
+    "shares": "Total Shares",
+    "pension": "Total Pension Plan",
+}
+KEYED_SCOPES = {"company": "company_name", "underlying": "underlying_product_name"}
+
+
+def scope_members(products: DataFrame) -> DataFrame:
+    """Every (product_name, scope, entity) membership of each product row.
+
+    A product row belongs to the portfolio, to the funds, shares or pension
+    totals when its category or flag says so, to its company (a NULL company
+    included) and to its underlying product when it has one.  Exploding the
+    memberships lets every scope be aggregated in one ``groupBy``.
     """
-    sums = values.groupBy("_entity", "first_day_of_month").agg(to_money(F.sum("value")).alias("_v"))
-    rows = sums
-    if gap is not None:
-        rows = sums.unionByName(gap_rows(sums, "first_day_of_month", gap.anchor, gap.months()))
-    flows = cashflows.groupBy("_entity", "first_day_of_month").agg(
-        to_money(F.sum("inflow")).alias("_in"), to_money(F.sum("outflow")).alias("_out")
-    )
-    if key_in_profit is None:
-        prof = profit.select("first_day_of_month", F.col("profit_accumulated").alias("_pa"))
-        j = rows.join(prof, "first_day_of_month", "left")
-    else:
-        prof = profit.select(F.col(key_in_profit).alias("_pkey"), F.col("first_day_of_month").alias("_pm"), F.col("profit_accumulated").alias("_pa"))
-        j = rows.join(prof, (F.col("_entity") == F.col("_pkey")) & (F.col("first_day_of_month") == F.col("_pm")), "left")
-    fl = flows.select(F.col("_entity").alias("_fkey"), F.col("first_day_of_month").alias("_fm"), "_in", "_out")
-    j = j.join(fl, (F.col("_entity") == F.col("_fkey")) & (F.col("first_day_of_month") == F.col("_fm")), "left")
-    return j.select(
-        entity.alias("entity_name"),
+    member = lambda scope, entity: F.struct(F.lit(scope).alias("scope"), entity.cast("string").alias("entity"))
+    memberships = F.array(
+        member(PORTFOLIO, F.lit(GLOBAL_SCOPES[PORTFOLIO])),
+        F.when(F.col("product_category") == "Investment Fund", member("funds", F.lit(GLOBAL_SCOPES["funds"]))),
+        F.when(F.col("product_category") == "Shares", member("shares", F.lit(GLOBAL_SCOPES["shares"]))),
+        F.when(F.col("pension_plan"), member("pension", F.lit(GLOBAL_SCOPES["pension"]))),
+        member("company", F.col("company_name")),
+        F.when(F.col("underlying_product_name").isNotNull(), member("underlying", F.col("underlying_product_name"))),
+    )
+    return products.select(
+        F.col("product_name").alias("_pname"), F.explode(F.filter(memberships, lambda m: m.isNotNull())).alias("_m")
+    ).select("_pname", F.col("_m.scope").alias("scope"), F.col("_m.entity").alias("entity"))
+
+
+def _scoped(df: DataFrame, members: DataFrame) -> DataFrame:
+    """Rows of an asset-level frame, once per scope membership of their name;
+    the portfolio total takes every row once, matched to a product or not."""
+    whole = df.withColumn("scope", F.lit(PORTFOLIO)).withColumn("entity", F.lit(GLOBAL_SCOPES[PORTFOLIO]))
+    matched = df.join(members.where(F.col("scope") != PORTFOLIO), F.col("entity_name") == F.col("_pname")).drop("_pname")
+    return whole.unionByName(matched)
+
+
+def scoped_profits(profits: DataFrame, values: DataFrame, products: DataFrame) -> DataFrame:
+    """Cumulative realized profit of every scope and entity per month.
+
+    Global scopes run over the whole valuation span, keyed scopes over each
+    entity's own span of matched valuations.  Each profit counts once per
+    matching product row.
+    """
+    members = scope_members(products)
+    monthly = (
+        profits.join(members, F.col("entity_name") == F.col("_pname"))
+        .groupBy("scope", "entity", "first_day_of_month")
+        .agg(to_money(F.sum("profit")).alias("_p"))
+    )
+    bounds = values.agg(F.min("first_day_of_month").alias("_lo"), F.max("first_day_of_month").alias("_hi"))
+    labels = F.array(*[F.struct(F.lit(s).alias("scope"), F.lit(e).alias("entity")) for s, e in GLOBAL_SCOPES.items()])
+    global_spans = bounds.select(F.explode(labels).alias("_s"), "_lo", "_hi").select("_s.scope", "_s.entity", "_lo", "_hi")
+    keyed_spans = (
+        values.join(members.where(F.col("scope").isin(list(KEYED_SCOPES))), F.col("entity_name") == F.col("_pname"))
+        .where(F.col("entity").isNotNull())
+        .groupBy("scope", "entity")
+        .agg(F.min("first_day_of_month").alias("_lo"), F.max("first_day_of_month").alias("_hi"))
+    )
+    spine = global_spans.unionByName(keyed_spans).select(
+        "scope", "entity", month_spine(F.col("_lo"), F.col("_hi"), "first_day_of_month")
+    )
+    dense = spine.join(monthly, ["scope", "entity", "first_day_of_month"], "left").withColumn(
+        "_p", F.coalesce(F.col("_p"), _zero())
+    )
+    return dense.select(
+        "scope",
+        "entity",
         "first_day_of_month",
-        to_money(F.col("_v") + F.coalesce(F.col("_pa"), _zero())).alias("value"),
-        F.coalesce(F.col("_in"), _zero()).alias("inflow"),
-        F.coalesce(F.col("_out"), _zero()).alias("outflow"),
+        to_money(running_total(F.col("_p"), ["scope", "entity"], "first_day_of_month")).alias("profit_accumulated"),
     )
 
 
-def irr_total(
-    values: DataFrame,
-    cashflows: DataFrame,
-    products: DataFrame | None,
-    product_filter: Column | None,
-    profit: DataFrame,
-    gap: GapPatch | None,
-    label: str,
+def scoped_series(
+    values: DataFrame, cashflows: DataFrame, products: DataFrame, profit: DataFrame, gap: GapPatch | None
 ) -> DataFrame:
-    """Series of all assets (no filter) or of the assets whose product row
-    passes ``product_filter`` (each matching product row counts)."""
-    if product_filter is None:
-        v, c = values, cashflows
-    else:
-        prods = products.where(product_filter)
-        v = _match_products(values, "entity_name", prods, [])
-        c = _match_products(cashflows, "entity_name", prods, [])
-    v = v.withColumn("_entity", F.lit(label))
-    c = c.withColumn("_entity", F.lit(label))
-    return grouped_series(v, c, profit, gap, F.col("_entity"), None)
-
-
-def irr_per_key(
-    values: DataFrame,
-    cashflows: DataFrame,
-    products: DataFrame,
-    key: str,
-    profit: DataFrame,
-    gap: GapPatch | None,
-    drop_null_key: bool,
-) -> DataFrame:
-    """Series per product attribute ``key`` (company or underlying)."""
-    v = _match_products(values, "entity_name", products, [key]).withColumnRenamed(key, "_entity")
-    if drop_null_key:
-        v = v.where(F.col("_entity").isNotNull())
-    c = _match_products(cashflows, "entity_name", products, [key]).withColumnRenamed(key, "_entity")
-    return grouped_series(v, c, profit, gap, F.col("_entity"), key)
+    """Monthly value (plus cumulative realized profit) and flows of every
+    total, company and underlying product, in one aggregation per input.
 
+    Gap months are appended with the anchor month's sum.  Flows and profit
+    join on (scope, entity, month) with ``=``, so a NULL company reads 0.
+    """
+    members = scope_members(products)
+    sums = (
+        _scoped(values, members)
+        .groupBy("scope", "entity", "first_day_of_month")
+        .agg(to_money(F.sum("value")).alias("_v"))
+    )
+    rows = sums if gap is None else sums.unionByName(gap_rows(sums, "first_day_of_month", gap.anchor, gap.months()))
+    flows = (
+        _scoped(cashflows, members)
+        .groupBy("scope", "entity", "first_day_of_month")
+        .agg(to_money(F.sum("inflow")).alias("_in"), to_money(F.sum("outflow")).alias("_out"))
+    )
+    keys = ["scope", "entity", "first_day_of_month"]
 
-def stack_series(series: Sequence[DataFrame]) -> DataFrame:
-    """Bag union of series, each projected onto the common columns."""
-    return reduce(DataFrame.unionByName, [s.select(*SERIES_COLUMNS) for s in series])
+    def on(other: DataFrame, prefix: str) -> DataFrame:
+        return other.select(*[F.col(k).alias(f"{prefix}{k}") for k in keys], *[c for c in other.columns if c not in keys])
 
+    prof = on(profit, "_p_")
+    fl = on(flows, "_f_")
+    j = rows.join(prof, [rows[k] == prof[f"_p_{k}"] for k in keys], "left").join(
+        fl, [rows[k] == fl[f"_f_{k}"] for k in keys], "left"
+    )
+    return j.select(
+        F.col("scope"),
+        F.col("entity").alias("entity_name"),
+        F.col("first_day_of_month"),
+        to_money(F.col("_v") + F.coalesce(F.col("profit_accumulated"), _zero())).alias("value"),
+        F.coalesce(F.col("_in"), _zero()).alias("inflow"),
+        F.coalesce(F.col("_out"), _zero()).alias("outflow"),
+    )

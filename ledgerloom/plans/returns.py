@@ -89,18 +89,15 @@ def _solve(pdf: pd.DataFrame) -> pd.DataFrame:
     )
 
 
-def irr_per_entity(series: dict[str, DataFrame]) -> DataFrame:
-    """IRR per (scope, entity) of the given series (scope name to series).
+def irr_per_entity(series: DataFrame) -> DataFrame:
+    """IRR per (scope, entity) of stacked series (scope, entity_name,
+    first_day_of_month, value, inflow, outflow).
 
     Months repeated within a series (an appended gap month that also had
     real valuations) count once, with their largest value.  Series without a
     positive opening value or without a sign change get a NaN rate.
     """
-    stacked = None
-    for scope, df in series.items():
-        part = df.select(F.lit(scope).alias("scope"), "entity_name", "first_day_of_month", "value", "inflow", "outflow")
-        stacked = part if stacked is None else stacked.unionByName(part)
-    monthly = stacked.where(F.col("entity_name").isNotNull()).groupBy("scope", "entity_name", "first_day_of_month").agg(
+    monthly = series.where(F.col("entity_name").isNotNull()).groupBy("scope", "entity_name", "first_day_of_month").agg(
         F.max("value").cast("double").alias("value"),
         F.max("inflow").cast("double").alias("inflow"),
         F.max("outflow").cast("double").alias("outflow"),

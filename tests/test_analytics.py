@@ -35,7 +35,7 @@ def test_irr_recovers_known_rates_with_flows_and_gaps(spark):
     df = spark.createDataFrame(
         rows, "entity_name string, first_day_of_month date, value double, inflow double, outflow double"
     )
-    got = {r.entity_name: r for r in returns.irr_per_entity({"asset": df}).collect()}
+    got = {r.entity_name: r for r in returns.irr_per_entity(df.withColumn("scope", F.lit("asset"))).collect()}
     assert got["steady"].irr_monthly == pytest.approx(0.01, abs=1e-5)
     assert got["steady"].irr_annualized == pytest.approx(1.01**12 - 1, abs=1e-4)
     # Independent check: the NPV of the investor's flows at the found rate is ~0.
