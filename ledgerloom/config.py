@@ -78,6 +78,9 @@ class BuildConfig:
     envelope_flow_excluded_origins: tuple[str, ...] = ENVELOPE_FLOW_EXCLUDED_ORIGINS
     # Label the calendar reports' year with the ISO week-numbering year.
     iso_year: bool = True
+    # Ledger snapshots: negate debits to revenue accounts (double-entry signs)
+    # instead of counting them as positive revenue.
+    negate_revenue_debits: bool = False
     # Warehouse target: "local" prefixes every layer with "dev_".
     target: str = "prod"
 

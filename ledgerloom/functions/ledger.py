@@ -19,11 +19,17 @@ def is_revenue_type(account_type_name: Column) -> Column:
     return F.coalesce(F.upper(account_type_name) == "REVENUE", F.lit(False))
 
 
-def signed_amount(amount: Column, entry_type_name: Column, account_type_name: Column) -> Column:
+def signed_amount(
+    amount: Column, entry_type_name: Column, account_type_name: Column, negate_revenue_debits: bool = False
+) -> Column:
     """Credits to non-revenue accounts are negative, every other leg positive.
 
-    Revenue debits are therefore positive too: the published ledger only
-    negates credits outside revenue, and this keeps that convention.
+    By default revenue debits are positive too, so a reversal of income adds
+    to revenue: the published ledger only negates credits outside revenue.
+    ``negate_revenue_debits`` gives double-entry signs instead, where a debit
+    to a revenue account reduces it.
     """
     negative = is_credit(entry_type_name) & ~is_revenue_type(account_type_name)
+    if negate_revenue_debits:
+        negative = negative | (is_debit(entry_type_name) & is_revenue_type(account_type_name))
     return F.when(negative, -amount).otherwise(amount)

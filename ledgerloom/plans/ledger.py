@@ -267,13 +267,16 @@ def flow_fact(flows: DataFrame, dimension: DataFrame, rates: DataFrame, run_ts:
 # ------------------------------------------------------------ ledger snapshots
 
 
-def monthly_movements_by_name(legs: DataFrame) -> DataFrame:
+def monthly_movements_by_name(legs: DataFrame, negate_revenue_debits: bool = False) -> DataFrame:
     """Signed net movement per month end and exact account name, over legs of
     accounts that have a parent.  Map-side partial aggregation collapses a hot
     account's legs before the shuffle."""
     return (
         legs.where(F.col("father_account_id").isNotNull())
-        .withColumn("_signed", signed_amount(F.col("amount"), F.col("entry_type_name"), F.col("account_type_name")))
+        .withColumn(
+            "_signed",
+            signed_amount(F.col("amount"), F.col("entry_type_name"), F.col("account_type_name"), negate_revenue_debits),
+        )
         .groupBy(month_end(F.col("transaction_date")).alias("date"), "account_name")
         .agg(to_money(F.sum("_signed")).alias("movement"))
     )
@@ -343,10 +346,12 @@ def gl_monthly_periodic_snapshot(
     dimension: DataFrame,
     rates: DataFrame,
     run_ts: dt.datetime,
+    negate_revenue_debits: bool = False,
 ) -> DataFrame:
     """Monthly signed movement per account (ledger book) stacked with every
     asset valuation (asset book), in pounds and euros."""
-    ledger = ledger_book_rows(monthly_movements_by_name(legs), "movement", dimension, rates, run_ts)
+    movements = monthly_movements_by_name(legs, negate_revenue_debits)
+    ledger = ledger_book_rows(movements, "movement", dimension, rates, run_ts)
     assets = asset_book_rows(asset_valuations, asset_products, dimension, rates, run_ts)
     return ledger.unionByName(assets)
 
@@ -379,9 +384,11 @@ def gl_monthly_accumulating_snapshot(
     dimension: DataFrame,
     rates: DataFrame,
     run_ts: dt.datetime,
+    negate_revenue_debits: bool = False,
 ) -> DataFrame:
     """Running balance of every non-root account at every month end of the
     ledger's span, converted after accumulating at the month-end rate."""
-    balances = running_balances_by_name(monthly_movements_by_name(legs), accounts, transactions)
+    movements = monthly_movements_by_name(legs, negate_revenue_debits)
+    balances = running_balances_by_name(movements, accounts, transactions)
     return ledger_book_rows(balances, "balance", dimension, rates, run_ts)
 

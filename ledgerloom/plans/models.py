@@ -114,14 +114,14 @@ class Models:
         s = self.src
         return ledger.gl_monthly_periodic_snapshot(
             self["enriched_legs"], s.asset_valuations, s.asset_products, self["account_dimension"],
-            self["euro_exchange_rates"], self.cfg.run_ts,
+            self["euro_exchange_rates"], self.cfg.run_ts, self.cfg.negate_revenue_debits,
         )
 
     def _build_gl_monthly_accumulating_snapshot(self) -> DataFrame:
         s = self.src
         return ledger.gl_monthly_accumulating_snapshot(
             self["enriched_legs"], s.accounts, s.transactions, self["account_dimension"],
-            self["euro_exchange_rates"], self.cfg.run_ts,
+            self["euro_exchange_rates"], self.cfg.run_ts, self.cfg.negate_revenue_debits,
         )
 
     # --------------------------------------------------------------- portfolio

@@ -69,3 +69,19 @@ def test_checks_count_planted_faults(spark):
     }
     clean = df.where(F.col("k") == "c").drop("v").withColumn("v", F.lit(1))
     assert all(r.failures == 0 for r in run_checks("t", clean, checks).collect())
+
+
+def test_revenue_debit_sign_is_a_build_option(spark):
+    from ledgerloom.functions.ledger import signed_amount
+
+    # Made-up legs: a salary credit, its reversal by a debit, a purchase and a card credit.
+    df = spark.createDataFrame(
+        [(100.0, "Credit", "Revenue"), (30.0, "Debit", "Revenue"), (20.0, "Debit", "Expense"), (20.0, "CREDIT", "Asset")],
+        "amount double, entry string, type string",
+    )
+    published = [r[0] for r in df.select(signed_amount(F.col("amount"), F.col("entry"), F.col("type"))).collect()]
+    double_entry = [
+        r[0] for r in df.select(signed_amount(F.col("amount"), F.col("entry"), F.col("type"), True)).collect()
+    ]
+    assert published == [100.0, 30.0, 20.0, -20.0]
+    assert double_entry == [100.0, -30.0, 20.0, -20.0]
