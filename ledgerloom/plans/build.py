@@ -18,11 +18,26 @@ from ledgerloom.plans.models import PUBLISHED, Models
 from ledgerloom.sources.warehouse import Warehouse
 
 
+# Intermediate results read by several published models, stored once per
+# build (before the first model that reads them) in a scratch layer.
+SHARED = {
+    "asset_values": "asset_profits",
+    "asset_cashflows": "asset_profits",
+    "scoped_profits": "profit_consolidated_all",
+    "scoped_series": "irr_total_portfolio",
+}
+SCRATCH_LAYER = "build_scratch"
+
+
 def build_all(models: Models, warehouse: Warehouse) -> dict[str, DataFrame]:
     """Materialize every published model; returns the model name to its
     stored table (tables) or lazy view (views)."""
     out: dict[str, DataFrame] = {}
     for name, (layer, kind) in PUBLISHED.items():
+        for shared, first_reader in SHARED.items():
+            if first_reader == name:
+                stored = warehouse.write_table(models.cfg.layer(SCRATCH_LAYER), shared, models[shared])
+                models.override(shared, stored)
         target_layer = models.cfg.layer(layer)
         df = models[name]
         if kind == "table":
