@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.calendar import month_end
@@ -138,21 +138,27 @@ def journal_flows(legs: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """From-to flows: each origin leg paired with every other-named leg.
 
     A transaction with a ``Revenue`` leg originates at its revenue legs,
-    any other at its ``Credit`` legs.  The revenue flag is a window over the
-    transaction, and the pairing is one self-join on ``transaction_id``; both
-    reuse the hash partitioning of the legs by transaction, so the flows cost
-    a single shuffle of the legs.  ``carry`` names origin-leg columns to keep
-    in front of the flow columns.
+    any other at its ``Credit`` legs.  The revenue flag is a partially
+    aggregated ``groupBy`` joined back on ``transaction_id`` rather than a
+    window, so a transaction holding a large share of all legs is reduced
+    map-side and its join can be split by adaptive execution; the pairing is
+    one self-join on ``transaction_id``.  ``carry`` names origin-leg columns to
+    keep in front of the flow columns.
     """
     is_rev_leg = F.coalesce(F.col("account_type_name") == "Revenue", F.lit(False))
-    flagged = legs.withColumn(
-        "_rev_tx", F.max(is_rev_leg.cast("int")).over(Window.partitionBy("transaction_id")) == 1
-    ).withColumn(
+    revenue_tx = (
+        legs.groupBy(F.col("transaction_id").alias("_rev_id"))
+        .agg(F.max(is_rev_leg.cast("int")).alias("_rev"))
+        .where(F.col("_rev") == 1)
+    )
+    flagged = legs.join(revenue_tx, F.col("transaction_id") == F.col("_rev_id"), "left").withColumn(
         "_origin",
-        F.when(F.col("_rev_tx"), is_rev_leg).otherwise(F.coalesce(F.col("entry_type_name") == "Credit", F.lit(False))),
+        F.when(F.col("_rev_id").isNotNull(), is_rev_leg).otherwise(
+            F.coalesce(F.col("entry_type_name") == "Credit", F.lit(False))
+        ),
     )
     o = flagged.where("_origin").alias("o")
-    d = flagged.alias("d")
+    d = legs.alias("d")
     return o.join(
         d, (F.col("o.transaction_id") == F.col("d.transaction_id")) & (F.col("o.account_name") != F.col("d.account_name"))
     ).select(
