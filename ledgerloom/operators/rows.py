@@ -41,12 +41,6 @@ def dense_sequence(df: DataFrame, order: Sequence[Column], bucket: Column, out:
     )
 
 
-def repeated_rows(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Rows whose ``cols`` tuple occurs more than once (NULLs equal)."""
-    w = Window.partitionBy(*cols)
-    return df.withColumn("_n", F.count(F.lit(1)).over(w)).where(F.col("_n") > 1).drop("_n")
-
-
 def replicate(df: DataFrame, copies: Column, chunk: int = 4096) -> DataFrame:
     """Emit each row ``copies`` times.
 

@@ -16,25 +16,6 @@ def month_spine(lo: Column, hi: Column, name: str) -> Column:
     return F.explode(month_starts_between(lo, hi)).alias(name)
 
 
-def global_month_spine(df: DataFrame, date_col: str, name: str) -> DataFrame:
-    """Every month start from the earliest to the latest ``date_col`` of ``df``.
-
-    The bounds are one aggregate row; the spine has one row per month.
-    """
-    bounds = df.agg(F.min(date_col).alias("_lo"), F.max(date_col).alias("_hi"))
-    return bounds.select(month_spine(F.col("_lo"), F.col("_hi"), name))
-
-
-def per_group_month_spine(df: DataFrame, key: str, date_col: str, name: str) -> DataFrame:
-    """For each non-NULL ``key``, every month start of its own date span."""
-    spans = (
-        df.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(F.min(date_col).alias("_lo"), F.max(date_col).alias("_hi"))
-    )
-    return spans.select(key, month_spine(F.col("_lo"), F.col("_hi"), name))
-
-
 def day_spine(lo: Column, hi: Column, name: str) -> Column:
     return F.explode(days_between(lo, hi)).alias(name)
 

@@ -98,16 +98,14 @@ def rate_revision_audit(exchange_rates: DataFrame) -> DataFrame:
     ecb = exchange_rates.where((F.col("base_currency") == "EUR") & (F.col("source") == ECB_SOURCE))
     # Ordering keys: (creation_date, rate) with a NULL rate lowest.  For the
     # first rate the lowest rate wins ties, for the final rate the highest.
-    rate_rank = F.struct(F.col("exchange_rate").isNotNull(), F.col("exchange_rate"))
-    first_key = F.struct(F.col("creation_date"), rate_rank)
-    final_key = F.struct(F.col("creation_date"), rate_rank)
+    order = F.struct(F.col("creation_date"), F.struct(F.col("exchange_rate").isNotNull(), F.col("exchange_rate")))
     agg = (
         ecb.groupBy("date", "quote_currency")
         .agg(
             F.count(F.lit(1)).alias("rows"),
             F.count_distinct("exchange_rate").alias("distinct_rates"),
-            F.min_by("exchange_rate", first_key).alias("first_rate"),
-            F.max_by("exchange_rate", final_key).alias("final_rate"),
+            F.min_by("exchange_rate", order).alias("first_rate"),
+            F.max_by("exchange_rate", order).alias("final_rate"),
             F.min("creation_date").alias("first_created"),
             F.max("creation_date").alias("last_created"),
         )
@@ -124,15 +122,3 @@ def rate_revision_audit(exchange_rates: DataFrame) -> DataFrame:
         "last_created",
         (F.col("final_rate") - F.col("first_rate")).cast("decimal(13,6)").alias("change"),
     )
-
-
-def latest_rates_per_day(exchange_rates: DataFrame) -> DataFrame:
-    """Current ECB rate per (date, quote currency) with the number of rows seen."""
-    ecb = exchange_rates.where((F.col("base_currency") == "EUR") & (F.col("source") == ECB_SOURCE))
-    key = F.struct(F.col("creation_date"), F.col("exchange_rate").isNotNull(), F.col("exchange_rate"))
-    return ecb.groupBy("date", "quote_currency").agg(
-        F.max_by("exchange_rate", key).alias("exchange_rate"),
-        F.max("creation_date").alias("creation_date"),
-        F.count(F.lit(1)).alias("rows_seen"),
-    )
-

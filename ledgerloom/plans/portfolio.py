@@ -74,12 +74,6 @@ def asset_profits(values: DataFrame, cashflows: DataFrame) -> DataFrame:
     return ended.join(profit, "entity_name").select("first_day_of_month", "entity_name", "profit")
 
 
-def _match_products(df: DataFrame, name_col: str, products: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """Pair each row with every product row of exactly its name."""
-    p = products.select(F.col("product_name").alias("_pname"), *keep)
-    return df.join(p, F.col(name_col) == F.col("_pname")).drop("_pname")
-
-
 def irr_all_accounts(
     values: DataFrame, cashflows: DataFrame, gap: GapPatch | None, excluded: Sequence[tuple] = ()
 ) -> DataFrame:
