@@ -138,19 +138,15 @@ def journal_flows(legs: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """From-to flows: each origin leg paired with every other-named leg.
 
     A transaction with a ``Revenue`` leg originates at its revenue legs,
-    any other at its ``Credit`` legs.  The revenue flag is a partially
-    aggregated ``groupBy`` joined back on ``transaction_id`` rather than a
-    window, so a transaction holding a large share of all legs is reduced
-    map-side and its join can be split by adaptive execution; the pairing is
-    one self-join on ``transaction_id``.  ``carry`` names origin-leg columns to
+    any other at its ``Credit`` legs.  Revenue transactions are the distinct
+    ids of revenue legs (a shuffle of those ids only, reduced map-side),
+    joined back rather than flagged by a window, so a transaction holding a
+    large share of all legs never pins one task and its join can be split by
+    adaptive execution; the pairing is one self-join on ``transaction_id``.  ``carry`` names origin-leg columns to
     keep in front of the flow columns.
     """
     is_rev_leg = F.coalesce(F.col("account_type_name") == "Revenue", F.lit(False))
-    revenue_tx = (
-        legs.groupBy(F.col("transaction_id").alias("_rev_id"))
-        .agg(F.max(is_rev_leg.cast("int")).alias("_rev"))
-        .where(F.col("_rev") == 1)
-    )
+    revenue_tx = legs.where(is_rev_leg).select(F.col("transaction_id").alias("_rev_id")).distinct()
     flagged = legs.join(revenue_tx, F.col("transaction_id") == F.col("_rev_id"), "left").withColumn(
         "_origin",
         F.when(F.col("_rev_id").isNotNull(), is_rev_leg).otherwise(
