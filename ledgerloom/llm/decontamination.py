@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from ledgerloom.llm import textbytes as tb
 
 PASSAGE, STRIDE = 24, 12  # words
-RANK, SPARE, ROUNDS = 160, 16, 1
-LEAST_COSINE = 0.55
+RANK, SPARE, ROUNDS = 96, 8, 0
+LEAST_COSINE = 0.4
 SAME, REWORDED = 0.8, 0.55  # share of an item's words in the common subsequence; the second asks for the answer too
 ANSWER = 4  # words
 COMMON = 0.01  # words in a larger share of passages tell nothing of their subject
@@ -40,6 +40,8 @@ class _Items:
     weights: np.ndarray  # by term
     latent: np.ndarray  # term by direction
     places: np.ndarray  # item by direction, of length 1
+    holds: np.ndarray  # item by term, whether it has it
+    needed: np.ndarray  # by item, terms that a passage inside it must share
 
 
 def _passages(part: tb.Slice, terms: np.ndarray) -> tuple[tb.Words, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -133,6 +135,13 @@ def _find(items: _Items) -> Callable[[Batches], Batches]:
                 which, rows = _project(passage, term, (times * items.weights[term]).astype(np.float32), items.latent)
                 rows /= np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
                 row, item = np.nonzero(rows @ items.places.T >= LEAST_COSINE)
+                begin, size = np.searchsorted(passage, which[row]), np.searchsorted(passage, which[row], "right")
+                size -= begin
+                stops = np.cumsum(size)
+                entry = np.arange(size.sum()) + np.repeat(begin - stops + size, size)
+                shared = np.bincount(np.repeat(np.arange(len(row)), size), items.holds[np.repeat(item, size), term[entry]], len(row))
+                likely = shared >= items.needed[item]
+                row, item = row[likely], item[likely]
                 text = np.searchsorted(first, which[row], "right") - 1
                 out: dict[tuple[int, int], float] = {}
                 for t, p, i in zip(text.tolist(), which[row].tolist(), item.tolist(), strict=True):
@@ -169,7 +178,12 @@ def _fit(texts: DataFrame, ids: list[object], words: list[np.ndarray]) -> _Items
     at = [np.unique(np.searchsorted(terms, w[np.isin(w, terms)]), return_counts=True) for w in words]
     places = np.vstack([(n * weights[k]) @ latent[k] for k, n in at]).astype(np.float32)
     places /= np.maximum(np.linalg.norm(places, axis=1, keepdims=True), 1e-9)
-    return _Items(ids, words, terms, weights, latent, places)
+    holds = np.zeros((len(words), len(terms)), np.bool_)
+    for k, (term, _) in enumerate(at):
+        holds[k, term] = True
+    # The passage that lies best covers this much of an item; half of its terms may be reworded.
+    covered = np.minimum(1, (PASSAGE - STRIDE / 2) / np.array([len(w) for w in words]))
+    return _Items(ids, words, terms, weights, latent, places, holds, np.maximum(1, 0.5 * covered * holds.sum(axis=1)))
 
 
 def find_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
