@@ -145,7 +145,7 @@ def remove_repeated_spans(docs: DataFrame, scratch: Scratch, id_col: str = "doc_
     scratch.drop("runs")
     example = F.min(F.struct(*_KEY, "lo", "hi", "at", "half")).alias("run")
     wholes = scratch.write(runs.groupBy("half", "whole").agg(F.count("*").alias("n"), example), "wholes")
-    spans = runs.join(wholes.where("n > 1").select("half", "whole"), ["half", "whole"]).select(*_KEY, "lo", "hi")
+    spans = runs.join(wholes.where("n > 1").select("half", "whole"), ["half", "whole"]).select(*_KEY, "lo", "hi").distinct()
 
     unsettled = wholes.groupBy("half").agg(F.min("n").alias("least"), F.count("*").alias("kinds")).where("least = 1 and kinds > 1")
     by_text = wholes.join(unsettled.select("half"), "half").groupBy("run.text_a", "run.text_b").agg(F.collect_list("run").alias("runs"))
@@ -156,7 +156,7 @@ def remove_repeated_spans(docs: DataFrame, scratch: Scratch, id_col: str = "doc_
     spans = spans.unionByName(windows.join(again, "window").select(*_KEY, "lo", F.col("lo").alias("hi")))
 
     span = F.struct("lo", (F.col("hi") + length).alias("hi"))
-    by_text = scratch.write(spans.distinct().groupBy(*_KEY).agg(F.collect_list(span).alias("spans")), "spans")
+    by_text = scratch.write(spans.groupBy(*_KEY).agg(F.collect_list(span).alias("spans")), "spans")
     scratch.drop("repeated", "wholes", "by_text", "windows")
     kind = keyed.schema["id"].dataType.simpleString()
     cut = join_sized(keyed, by_text, _KEY, "left", 32 + 24 * F.size("spans")).select("id", "text", "spans")
