@@ -69,6 +69,8 @@ def _cut(batches: Batches) -> Batches:
                     kept.append(data[at : s["lo"]])
                     at = s["hi"] + (data[s["hi"] : s["hi"] + 1] == b"\n")
                 text = b"".join([*kept, data[at:]]).decode()
+                if not data.endswith(b"\n"):
+                    text = text.removesuffix("\n")
             else:
                 text = text.as_py()
             texts.append(text)
