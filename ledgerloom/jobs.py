@@ -25,10 +25,11 @@ from ledgerloom.plans import (
     fx,
     hierarchy,
     intake,
+    portfolio,
     reports,
     returns,
 )
-from ledgerloom.plans.models import Models
+from ledgerloom.plans.models import PUBLISHED, Models
 from ledgerloom.sources.readers import Sources
 from ledgerloom.sources.warehouse import Warehouse
 from ledgerloom.streaming import ledger_streams
@@ -39,12 +40,15 @@ def models(spark: SparkSession, source_dir: str, config: BuildConfig | None = No
 
 
 def _model(name: str):
+    layer, kind = PUBLISHED[name]
+
     def job(spark: SparkSession, source_dir: str) -> DataFrame:
-        return models(spark, source_dir)[name]
+        m = models(spark, source_dir)
+        return Warehouse.of(spark).write_table(m.cfg.layer(layer), name, m[name]) if kind == "table" else m[name]
 
     job.__name__ = name
     job.__qualname__ = name
-    job.__doc__ = f"The ``{name}`` model over the sources in ``source_dir``."
+    job.__doc__ = f"The ``{name}`` model over the sources in ``source_dir``" + (f", stored in {layer}." if kind == "table" else ".")
     return job
 
 
@@ -251,6 +255,13 @@ def daily_build(spark: SparkSession, source_dir: str, config: BuildConfig | None
     return build.build_report(m, built)
 
 
+def published_catalog(spark: SparkSession, source_dir: str, config: BuildConfig | None = None) -> DataFrame:
+    """Build and publish all models, then list them as a session of its own finds them."""
+    m = models(spark, source_dir, config)
+    build.build_all(m, Warehouse.of(spark))
+    return build.catalog(Warehouse.of(spark.newSession(), Warehouse.of(spark).root), m)
+
+
 def quality_suite(spark: SparkSession, source_dir: str, config: BuildConfig | None = None) -> DataFrame:
     """Rebuild the models, then run every declared data test on them."""
     m = models(spark, source_dir, config)
@@ -297,7 +308,10 @@ def irr_per_entity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Annualized internal rate of return of every investment series."""
     m = models(spark, source_dir)
     per_asset = m["irr_all_accounts"].withColumn("scope", F.lit("asset"))
-    return returns.irr_per_entity(per_asset.unionByName(m["scoped_series"]))
+    # Realized profit is in the flows already, so the values here are without it.
+    no_profit = m["scoped_profits"].where(F.lit(False))
+    scoped = portfolio.scoped_series(m["asset_values"], m["asset_cashflows"], m.src.asset_products, no_profit, m.cfg.gap)
+    return returns.irr_per_entity(per_asset.unionByName(scoped))
 
 
 def valuation_forecast(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -2,9 +2,11 @@
 
 A purchase is a debit leg with an amount on an expense account.  Its
 baseline is the account's purchases of the twelve months before the
-purchase's month: their count, mean and standard deviation.  A purchase is
-flagged when the baseline has enough purchases and the amount lies more than
-``threshold`` standard deviations above the mean.
+purchase's month: their count, mean and standard deviation.  An account with
+too few of them takes the baseline of all expense accounts, with the current
+month, so every purchase is judged.  A purchase is flagged when its amount lies
+more than ``threshold`` spreads above the mean; the spread is the standard
+deviation, but at least a tenth of the mean, so that steady payments have one.
 
 Baselines are built from one row of count, sum and sum of squares per
 (account, month), so an account holding a large share of all legs is
@@ -19,6 +21,7 @@ from pyspark.sql import functions as F
 
 MIN_BASELINE = 8
 THRESHOLD = 4.0
+LEAST_SPREAD = 0.1
 
 
 def purchases(
@@ -43,27 +46,29 @@ def spending_anomalies(buys: DataFrame, min_baseline: int = MIN_BASELINE, thresh
         F.count(F.lit(1)).alias("_n"), F.sum(x).alias("_s"), F.sum(x * x).alias("_ss")
     )
     prior = Window.partitionBy("account_id").orderBy("_m").rangeBetween(-12, -1)
-    # Baselines exist for every month with purchases, from the months before it.
-    base = monthly.select(
+    own = monthly.select("account_id", "_m", *(F.sum(c).over(prior).alias(f"own{c}") for c in ("_n", "_s", "_ss")))
+    # One row per month, so the window over all of them stays small.
+    months = monthly.groupBy("_m").agg(*(F.sum(c).alias(c) for c in ("_n", "_s", "_ss")))
+    year = Window.orderBy("_m").rangeBetween(-12, 0)
+    wide = months.select("_m", *(F.sum(c).over(year).alias(f"all{c}") for c in ("_n", "_s", "_ss")))
+    enough = F.coalesce(F.col("own_n") >= min_baseline, F.lit(False))
+    n, total, squares = (F.when(enough, F.col(f"own{c}")).otherwise(F.col(f"all{c}")) for c in ("_n", "_s", "_ss"))
+    mean = total / n
+    deviation = F.sqrt(F.greatest(squares / n - mean * mean, F.lit(0.0)))
+    stats = own.join(F.broadcast(wide), "_m").select(
         "account_id",
         "_m",
-        F.sum("_n").over(prior).alias("baseline_purchases"),
-        F.sum("_s").over(prior).alias("_bs"),
-        F.sum("_ss").over(prior).alias("_bss"),
-    ).where(F.col("baseline_purchases") >= min_baseline)
-    mean = F.col("_bs") / F.col("baseline_purchases")
-    var = F.greatest(F.col("_bss") / F.col("baseline_purchases") - mean * mean, F.lit(0.0))
-    stats = base.select(
-        "account_id", "_m", "baseline_purchases", mean.alias("baseline_mean"), F.sqrt(var).alias("baseline_std")
+        F.when(enough, "account").otherwise("all accounts").alias("baseline"),
+        n.alias("baseline_purchases"),
+        mean.alias("baseline_mean"),
+        F.greatest(deviation, LEAST_SPREAD * F.abs(mean), F.lit(0.01)).alias("baseline_spread"),
     )
-    z = (x - F.col("baseline_mean")) / F.col("baseline_std")
     return (
         buys.join(stats, ["account_id", "_m"])
-        .where(F.col("baseline_std") > 0)
-        .withColumn("z_score", z)
+        .withColumn("z_score", (x - F.col("baseline_mean")) / F.col("baseline_spread"))
         .where(F.col("z_score") > threshold)
         .select(
-            "transaction_id", "account_id", "transaction_date", "amount", "baseline_purchases", "baseline_mean",
-            "baseline_std", "z_score",
+            "transaction_id", "account_id", "transaction_date", "amount", "baseline", "baseline_purchases",
+            "baseline_mean", "baseline_spread", "z_score",
         )
     )

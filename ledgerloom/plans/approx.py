@@ -13,12 +13,9 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.calendar import month_start
 
-# Relative standard deviation of the distinct-count sketch: 0.7%, which
-# Spark turns into 2**15 registers.  Below about 20,000 distinct values per
-# group the sketch counts linearly with an error near 1/sqrt(2 * 2**15), so a
-# 2% error is five standard deviations away; a finer sketch costs twice the
-# buffer per group and task.
-DISTINCT_RSD = 0.007
+# Relative standard deviation of the distinct-count sketch, which Spark turns
+# into 2**16 registers: a 2% error is five standard deviations away.
+DISTINCT_RSD = 0.0045
 # Rank accuracy of the quantile sketch: rank error at most n / 10000.
 QUANTILE_ACCURACY = 10000
 

@@ -3,7 +3,7 @@
 The build computes the 35 published models in dependency order with one run
 timestamp.  Table models are written in full to their layer and read back, so
 every later model reads the stored table instead of recomputing its lineage;
-view models are published as session views over those tables.
+view models are stored after them, so that later sessions can read every model.
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ SCRATCH_LAYER = "build_scratch"
 
 def build_all(models: Models, warehouse: Warehouse) -> dict[str, DataFrame]:
     """Materialize every published model; returns the model name to its
-    stored table (tables) or lazy view (views)."""
+    stored rows."""
     out: dict[str, DataFrame] = {}
     for name, (layer, kind) in PUBLISHED.items():
         for shared, first_reader in SHARED.items():
@@ -49,6 +49,17 @@ def build_all(models: Models, warehouse: Warehouse) -> dict[str, DataFrame]:
     return out
 
 
+def catalog(warehouse: Warehouse, models: Models) -> DataFrame:
+    """Name, columns and row count of every published model, as this warehouse's session reads them."""
+    names = [f"{models.cfg.layer(layer)}.{name}" for name, (layer, _) in PUBLISHED.items()]
+    parts = []
+    for name in names:
+        stored = warehouse.table(name)
+        columns = F.array(*map(F.lit, stored.columns)).alias("column_names")
+        parts.append(stored.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("name"), columns, "row_count"))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def build_report(models: Models, built: dict[str, DataFrame]) -> DataFrame:
     """One row per published model: model, layer, kind and its row count."""
     parts = [

@@ -79,7 +79,7 @@ def features(df: DataFrame) -> DataFrame:
     days with fixed amounts)."""
     words = F.filter(
         F.split(F.lower(F.coalesce(F.col("transaction_description"), F.lit(""))), r"[^\p{L}]+"),
-        lambda w: F.length(w) > 1,
+        lambda w: w != "",
     )
     amount = F.abs(F.col("amount").cast("double"))
     size = F.floor(F.log2(F.greatest(amount, F.lit(0.01))) * 4).cast("string")

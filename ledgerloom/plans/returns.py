@@ -37,35 +37,43 @@ def series_cash_flows(values: np.ndarray, inflows: np.ndarray, outflows: np.ndar
     return cf
 
 
-def npv(rate: float, cf: np.ndarray, t: np.ndarray) -> float:
-    """Net present value of flows ``cf`` at month offsets ``t``."""
-    return float(np.sum(cf / np.power(1.0 + rate, t)))
+def value_sign(log_rate: float, cf: np.ndarray, t: np.ndarray) -> float:
+    """The net present value of flows ``cf`` at month offsets ``t``, scaled so
+    that no series is too long for it; its sign and zeros are the value's."""
+    powers = -t * log_rate
+    return float(np.sum(cf * np.exp(powers - powers.max())))
 
 
-def monthly_irr(cf: np.ndarray, t: np.ndarray, lo: float = -0.99, hi: float = 10.0, tol: float = 1e-12) -> float:
-    """The monthly rate with zero NPV, by bisection on a sign change of the
-    NPV over ``[lo, hi]``; NaN when there is none (e.g. all flows one sign)."""
+def monthly_irr(cf: np.ndarray, t: np.ndarray, tol: float = 1e-13) -> float:
+    """The monthly rate with zero net present value, found between two rates
+    around 0 that are moved apart until the value changes its sign between
+    them; NaN when it never does (e.g. all flows have one sign)."""
     if len(cf) < 2 or not np.all(np.isfinite(cf)):
         return float("nan")
-    f_lo, f_hi = npv(lo, cf, t), npv(hi, cf, t)
-    if f_lo == 0:
-        return lo
-    if f_lo * f_hi > 0:
+    for width in 0.001 * 1.4 ** np.arange(32):
+        lo, hi = -width, width
+        if value_sign(lo, cf, t) * value_sign(hi, cf, t) <= 0:
+            break
+    else:
         return float("nan")
-    for _ in range(200):
+    rising = value_sign(hi, cf, t) > value_sign(lo, cf, t)
+    while hi - lo > tol:
         mid = (lo + hi) / 2
-        f_mid = npv(mid, cf, t)
-        if f_mid == 0 or hi - lo < tol:
-            return mid
-        if f_lo * f_mid < 0:
+        if mid in (lo, hi):
+            break
+        if (value_sign(mid, cf, t) > 0) == rising:
             hi = mid
         else:
-            lo, f_lo = mid, f_mid
-    return (lo + hi) / 2
+            lo = mid
+    return float(np.expm1((lo + hi) / 2))
 
 
 def _solve(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values("first_day_of_month")
+    whole = pdf.sort_values("first_day_of_month")
+    valued = np.flatnonzero(whole["value"].astype(float).fillna(0.0).to_numpy() > 0)
+    known = np.flatnonzero(whole["value"].notna().to_numpy())
+    # The investment runs from the first positive value to the last known one.
+    pdf = whole.iloc[valued[0] : known[-1] + 1] if len(valued) else whole
     months = pd.to_datetime(pdf["first_day_of_month"])
     index = (months.dt.year * 12 + months.dt.month).to_numpy()
     t = (index - index[0]).astype(float)
@@ -94,10 +102,11 @@ def irr_per_entity(series: DataFrame) -> DataFrame:
     first_day_of_month, value, inflow, outflow).
 
     Months repeated within a series (an appended gap month that also had
-    real valuations) count once, with their largest value.  Series without a
-    positive opening value or without a sign change get a NaN rate.
+    real valuations) count once, with their largest value.  A series starts at
+    its first positive value.  One without any, or worth nothing at any rate,
+    gets a NaN rate.  The NULL company is a series like any other.
     """
-    monthly = series.where(F.col("entity_name").isNotNull()).groupBy("scope", "entity_name", "first_day_of_month").agg(
+    monthly = series.groupBy("scope", "entity_name", "first_day_of_month").agg(
         F.max("value").cast("double").alias("value"),
         F.max("inflow").cast("double").alias("inflow"),
         F.max("outflow").cast("double").alias("outflow"),

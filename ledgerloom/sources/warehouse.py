@@ -1,19 +1,22 @@
 """The warehouse sink: layered Parquet tables and published views.
 
-A table is a Parquet folder ``<root>/<layer>/<name>``; ``root`` defaults to
-the session's ``spark.sql.warehouse.dir``, which a cluster points at shared
-storage.  Tables are rewritten in full (``overwrite``), so a rerun after a
-failure replaces whatever a failed run left.  Views are session views named
-``<layer>__<name>`` over the lazy DataFrame.  Incrementally maintained tables
-are partitioned, and a merge rewrites only the partitions it changes.
+A table lives under ``<root>/<layer>/<name>``; ``root`` defaults to the
+session's ``spark.sql.warehouse.dir``, which a cluster points at shared storage.
+Every write makes a folder of its own there, a version, which counts once Spark
+has marked it complete.  Readers take the newest complete version and keep it,
+so a rebuild neither disturbs them nor leaves a table half written.  Older
+versions stay until the storage's own expiry removes them.  Incrementally
+maintained tables are partitioned, and a merge rewrites only the partitions it
+changes, inside the current version.
 """
 
 from __future__ import annotations
 
+import time
 from collections.abc import Sequence
 from dataclasses import dataclass
+from uuid import uuid4
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -29,36 +32,55 @@ class Warehouse:
     def path(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
 
+    def _files(self, path: str):
+        """The file system that holds ``path``, and the path as it knows it."""
+        where = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        return where.getFileSystem(self.spark._jsc.hadoopConfiguration()), where
+
+    def version(self, layer: str, name: str) -> str | None:
+        """The folder of the table's newest complete version."""
+        files, where = self._files(self.path(layer, name))
+        if not files.exists(where):
+            return None
+        found = sorted((str(f.getPath().toString()) for f in files.listStatus(where)), reverse=True)
+        return next((f for f in found if files.exists(self._files(f"{f}/_SUCCESS")[1])), None)
+
     def write_table(self, layer: str, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Replace table ``layer.name`` with ``df`` and return the stored table."""
-        writer = df.write.mode("overwrite")
+        """Store ``df`` as the new version of ``layer.name`` and return the stored rows."""
+        path = f"{self.path(layer, name)}/version-{time.time_ns():020d}-{uuid4().hex[:8]}"
+        writer = df.write
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(layer, name))
-        return self.read_table(layer, name)
+        writer.parquet(path)
+        return self.spark.read.parquet(path)
 
     def read_table(self, layer: str, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(layer, name))
+        path = self.version(layer, name)
+        if path is None:
+            raise FileNotFoundError(f"no complete version of {layer}.{name} under {self.root}")
+        return self.spark.read.parquet(path)
+
+    def table(self, name: str) -> DataFrame:
+        """The stored table of a ``layer.name``, from any session."""
+        return self.read_table(*name.split("."))
 
     def exists(self, layer: str, name: str) -> bool:
-        try:
-            self.read_table(layer, name)
-        except AnalysisException:
-            return False
-        return True
+        return self.version(layer, name) is not None
 
     def overwrite_partitions(self, layer: str, name: str, df: DataFrame, partition_by: Sequence[str]) -> None:
         """Rewrite only the partitions that ``df`` has rows for.
 
         ``df`` must not read the table it overwrites; stage it first.
         """
-        previous = self.spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-        self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
-            df.write.mode("overwrite").partitionBy(*partition_by).parquet(self.path(layer, name))
-        finally:
-            self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+        path = self.version(layer, name)
+        if path is None:
+            self.write_table(layer, name, df, partition_by)
+            return
+        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(*partition_by).parquet(path)
 
     def publish_view(self, layer: str, name: str, df: DataFrame) -> DataFrame:
-        df.createOrReplaceTempView(f"{layer}__{name}")
-        return df
+        """Store a report's rows, and name them in this session too."""
+        stored = self.write_table(layer, name, df)
+        stored.createOrReplaceTempView(f"{layer}__{name}")
+        return stored

@@ -66,16 +66,26 @@ def test_forecast_is_exact_for_constant_growth(spark):
     assert r.naive_mape == pytest.approx(0.02 / 1.02, rel=1e-6)
 
 
+def test_irr_of_long_and_late_series(spark):
+    month = lambda i: dt.date(2000 + i // 12, i % 12 + 1, 1)
+    rows = [("long", month(i), 1000 * 1.005**i, 0.0, 0.0) for i in range(240)]
+    rows += [("late", month(i), None if i == 0 else 0.0 if i == 1 else 100 * 1.03**i, 0.0, 0.0) for i in range(12)]
+    rows += [(None, month(i), 100 * 1.02**i, 0.0, 0.0) for i in range(3)]
+    df = spark.createDataFrame(rows, "entity_name string, first_day_of_month date, value double, inflow double, outflow double")
+    got = {r.entity_name: r.irr_monthly for r in returns.irr_per_entity(df.withColumn("scope", F.lit("asset"))).collect()}
+    assert got == {"long": pytest.approx(0.005), "late": pytest.approx(0.03), None: pytest.approx(0.02)}
+
+
 def brute_force_anomalies(buys: pd.DataFrame) -> set:
     buys = buys.assign(m=buys.transaction_date.map(lambda d: d.year * 12 + d.month), x=buys.amount.astype(float))
     flagged = set()
+    every = {m: buys[(buys.m >= m - 12) & (buys.m <= m)].x for m in buys.m.unique()}
     for _, g in buys.groupby("account_id"):
         for _, row in g.iterrows():
             base = g[(g.m >= row.m - 12) & (g.m <= row.m - 1)].x
-            if len(base) < anomalies.MIN_BASELINE:
-                continue
+            base = base if len(base) >= anomalies.MIN_BASELINE else every[row.m]
             mean, std = base.mean(), math.sqrt(max((base**2).mean() - base.mean() ** 2, 0.0))
-            if std > 0 and (row.x - mean) / std > anomalies.THRESHOLD:
+            if (row.x - mean) / max(std, anomalies.LEAST_SPREAD * abs(mean), 0.01) > anomalies.THRESHOLD:
                 flagged.add(row.transaction_id)
     return flagged
 
@@ -98,6 +108,14 @@ def test_planted_anomaly_is_flagged(spark):
     assert [r.transaction_id for r in anomalies.spending_anomalies(buys).collect()] == [999]
 
 
+def test_steady_payments_have_a_spread(spark):
+    # Made-up purchases: 24 equal monthly payments, then a hundredfold one.
+    rows = [(i, 7, _month(i), 500.0) for i in range(24)] + [(999, 7, _month(24), 50_000.0)]
+    buys = spark.createDataFrame(rows, "transaction_id long, account_id long, transaction_date date, amount double")
+    buys = buys.withColumn("_m", F.year("transaction_date") * 12 + F.month("transaction_date"))
+    assert [r.transaction_id for r in anomalies.spending_anomalies(buys).collect()] == [999]
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_category_model_beats_majority_on_held_out(spark, folder):
     from tests.conftest import data_root

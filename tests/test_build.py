@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom import jobs
@@ -37,6 +38,25 @@ def test_build_reports_every_model_and_rerun_is_identical(spark, sf001):
     assert [r.created_date for r in stamps] == [dt.datetime(2026, 1, 2)]
 
 
+def test_readers_keep_their_version(spark, tmp_path):
+    wh = Warehouse.of(spark, str(tmp_path))
+    first = wh.write_table("layer", "t", spark.range(3))
+    wh.write_table("layer", "t", spark.range(5))
+    broken = spark.range(9).selectExpr("if(id = 8, raise_error('stopped midway'), id) as id")
+    with pytest.raises(Exception, match="stopped midway"):
+        wh.write_table("layer", "t", broken)
+    assert first.count() == 3
+    assert Warehouse.of(spark.newSession(), str(tmp_path)).table("layer.t").count() == 5
+    assert not wh.exists("layer", "other")
+
+
+def test_catalog_lists_every_model_from_another_session(spark, sf001):
+    rows = {r.name: r for r in jobs.published_catalog(spark, sf001, RUN).collect()}
+    jobs.daily_build(spark, sf001, RUN)
+    assert set(rows) == {f"dev_{layer}.{name}" for name, (layer, _) in PUBLISHED.items()}
+    assert all(r.column_names for r in rows.values())
+
+
 def test_quality_suite_lists_every_declared_test(spark, sf001):
     rows = jobs.quality_suite(spark, sf001, RUN).collect()
     assert len(rows) == 106
