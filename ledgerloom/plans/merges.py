@@ -4,16 +4,17 @@
   revision of every quote.  Merging new quotes recomputes the calendar only
   from the earliest day a quote changed, and rewrites only the days whose
   values change.
-* :class:`SnapshotStore` keeps each account name's native month-end running
-  balance beside the published accumulating snapshot.  Merging late journal
-  legs adds their movements to the affected accounts' months and every later
-  month, widens the month range when needed, and rewrites only changed rows.
+* :class:`SnapshotStore` keeps what each batch of journal legs moved per account
+  name and month, and the native month-end balances, beside the published
+  accumulating snapshot.  Merging late legs changes the affected accounts'
+  months and every later month, widens the month range when needed, and
+  rewrites only changed rows.
 * :func:`merge_account_dimension` keeps surrogate keys stable across rebuilds
   of the account dimension.
 
-Every merge is idempotent: merging the same batch again finds nothing that
-changes.  State tables are :class:`KeyedTable` stores, so a merge rewrites
-only the hash buckets of the keys it touches.
+Merging the same batch again changes nothing.  Each merge writes the table its
+changes are found by last, so one that stopped midway can simply be repeated.
+State tables are :class:`KeyedTable` stores: a merge appends changed rows only.
 """
 
 from __future__ import annotations
@@ -24,10 +25,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.calendar import month_end
+from ledgerloom.functions.money import to_money
 from ledgerloom.operators.rows import dense_sequence
 from ledgerloom.operators.series import month_spine, running_total
 from ledgerloom.plans import fx
-from ledgerloom.plans.ledger import DIMENSION_COLUMNS, SNAPSHOT_COLUMNS, ledger_book_rows, monthly_movements_by_name
+from ledgerloom.plans.ledger import (
+    DIMENSION_COLUMNS,
+    SNAPSHOT_COLUMNS,
+    ledger_book_rows,
+    monthly_movements_by_name,
+    running_balances_by_name,
+)
 from ledgerloom.sources.warehouse import Warehouse
 from ledgerloom.streaming.keyed_table import KeyedTable
 
@@ -53,20 +61,24 @@ class RateCalendarStore:
     def merge(self, gbp: DataFrame, usd: DataFrame, run_ts: dt.datetime) -> None:
         """Merge newly arrived quotes (new days and revisions)."""
         arrived = fx.kept_quotes(gbp, usd)
-        keys = arrived.select("date", "_cur").distinct()
-        old = self.quotes.read().join(keys, ["date", "_cur"], "left_semi")
+        stored = self.quotes.read()
+        old = stored.join(arrived.select("date", "_cur"), ["date", "_cur"], "left_semi")
         newest = fx.newest_revision(old.unionByName(arrived), ["date", "_cur"])
         changed = self.quotes.stage(_changed(newest, old, ["date", "_cur", "exchange_rate", "creation_date"]), "changed")
         first = changed.select(F.min("date")).first()[0]
         if first is None:
             return
-        self.quotes.replace(changed)
-        kept = self.quotes.read()
+        kept = fx.newest_revision(stored.unionByName(changed), ["date", "_cur"])
         seed = kept.where(F.col("date") < F.lit(first)).select(F.max("date")).scalar()
         tail = kept.where(F.col("date") >= F.coalesce(seed, F.lit(first)))
-        recomputed = fx.calendar_from_kept(tail, run_ts).where(F.col("date") >= F.lit(first))
-        stored = self.calendar.read().where(F.col("date") >= F.lit(first))
-        self.calendar.replace(_changed(recomputed, stored, ["date", "ratio_to_gbp", "ratio_to_dollar", "source"]))
+        # An estimated day is dated by the run that last changed it, a quoted one by its quotes.
+        quoted_at = F.when(F.col("source") == "ECB", F.col("extraction_date"))
+        recomputed = fx.calendar_from_kept(tail, run_ts).where(F.col("date") >= F.lit(first)).withColumn("_at", quoted_at)
+        before = self.calendar.read().where(F.col("date") >= F.lit(first)).withColumn("_at", quoted_at)
+        self.calendar.replace(
+            _changed(recomputed, before, ["date", "ratio_to_gbp", "ratio_to_dollar", "source", "_at"]).drop("_at")
+        )
+        self.quotes.replace(changed)
 
     def read(self) -> DataFrame:
         return self.calendar.read().select(*CALENDAR_COLUMNS)
@@ -76,6 +88,7 @@ class SnapshotStore:
     """The accumulating ledger snapshot with its native running balances."""
 
     def __init__(self, warehouse: Warehouse, layer: str, name: str = "gl_monthly_accumulating_snapshot"):
+        self.movements = KeyedTable(warehouse, layer, f"{name}__movements", ("batch", "account_name", "date"))
         self.balances = KeyedTable(warehouse, layer, f"{name}__balances", ("account_name", "date"))
         self.snapshot = KeyedTable(warehouse, layer, name, ("_name", "date"))
 
@@ -85,42 +98,41 @@ class SnapshotStore:
 
     def build(self, legs: DataFrame, accounts: DataFrame, transactions: DataFrame, dimension: DataFrame,
               rates: DataFrame, run_ts: dt.datetime) -> None:
-        from ledgerloom.plans.ledger import running_balances_by_name
-
+        moves = self.movements.overwrite(monthly_movements_by_name(legs).withColumn("batch", F.lit("")))
         balances = self.balances.overwrite(
-            running_balances_by_name(monthly_movements_by_name(legs), accounts, transactions)
+            running_balances_by_name(moves.drop("batch"), accounts, transactions).drop("movement")
         )
         self.snapshot.overwrite(self._publish(balances, dimension, rates, run_ts))
 
-    def merge(self, legs: DataFrame, transactions: DataFrame, dimension: DataFrame, rates: DataFrame,
+    def merge(self, batch: str, legs: DataFrame, transactions: DataFrame, dimension: DataFrame, rates: DataFrame,
               run_ts: dt.datetime) -> None:
-        """Merge late legs (``legs`` enriched against all headers known now;
-        ``transactions`` all headers known now)."""
+        """Merge the late legs of a batch (``legs`` enriched against all
+        headers known now; ``transactions`` all headers known now).
+
+        ``batch`` names the legs, by their range of ids for instance: a name
+        merged before replaces what it moved then instead of adding to it.
+        """
         stored = self.balances.read()
-        deltas = monthly_movements_by_name(legs).withColumnRenamed("movement", "_delta")
+        self.movements.replace(monthly_movements_by_name(legs).withColumn("batch", F.lit(batch)))
+        every = self.movements.read()
         lo = month_end(transactions.select(F.min("transaction_date")).scalar())
         hi = month_end(transactions.select(F.max("transaction_date")).scalar())
         old_lo = stored.select(F.min("date")).scalar()
         old_hi = stored.select(F.max("date")).scalar()
 
         # Affected names: their whole series over the (possibly wider) range.
-        affected = deltas.select("account_name").distinct()
+        affected = every.where(F.col("batch") == batch).select("account_name").distinct()
         grid = affected.select("account_name", month_spine(lo, hi, "_m")).select(
             "account_name", month_end(F.col("_m")).alias("date")
         )
-        moves = (
-            grid.join(stored.select("account_name", "date", "movement"), ["account_name", "date"], "left")
-            .join(deltas, ["account_name", "date"], "left")
-            .select(
-                "account_name",
-                "date",
-                (F.coalesce(F.col("movement"), F.lit(0)) + F.coalesce(F.col("_delta"), F.lit(0)))
-                .cast("decimal(18,2)")
-                .alias("movement"),
-            )
+        moved = (
+            every.join(affected, "account_name", "left_semi")
+            .groupBy("account_name", "date")
+            .agg(to_money(F.sum("movement")).alias("movement"))
         )
-        recomputed = moves.withColumn(
-            "balance", running_total(F.col("movement"), ["account_name"], "date").cast("decimal(18,2)")
+        recomputed = grid.join(moved, ["account_name", "date"], "left").select(
+            "account_name", "date",
+            to_money(running_total(F.coalesce(F.col("movement"), F.lit(0)), ["account_name"], "date")).alias("balance"),
         )
 
         # Other names: only months outside the old range, if it widened.
@@ -137,16 +149,15 @@ class SnapshotStore:
         extended = widened.select(
             "account_name",
             "date",
-            F.lit(0).cast("decimal(18,2)").alias("movement"),
             F.when(F.col("date") > old_hi, F.col("_closing")).otherwise(F.lit(0)).cast("decimal(18,2)").alias("balance"),
         )
         changed = self.balances.stage(
-            _changed(recomputed.unionByName(extended), stored, ["account_name", "date", "movement", "balance"]), "changed"
+            _changed(recomputed.unionByName(extended), stored, ["account_name", "date", "balance"]), "changed"
         )
         if changed.isEmpty():
             return
-        self.balances.replace(changed)
         self.snapshot.replace(self._publish(changed, dimension, rates, run_ts))
+        self.balances.replace(changed)
 
     def read(self) -> DataFrame:
         return self.snapshot.read().select(*SNAPSHOT_COLUMNS)

@@ -6,20 +6,24 @@ Every write makes a folder of its own there, a version, which counts once Spark
 has marked it complete.  Readers take the newest complete version and keep it,
 so a rebuild neither disturbs them nor leaves a table half written.  Older
 versions stay until the storage's own expiry removes them.  Incrementally
-maintained tables are partitioned, and a merge rewrites only the partitions it
-changes, inside the current version.
+maintained tables also have changes, folders appended after their version.
 """
 
 from __future__ import annotations
 
 import time
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import takewhile
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 
+def _written_at(folder: str) -> str:
+    return folder.rsplit("/", 1)[1].split("-")[1]
+
+
 @dataclass(frozen=True)
 class Warehouse:
     spark: SparkSession
@@ -37,17 +41,40 @@ class Warehouse:
         where = self.spark._jvm.org.apache.hadoop.fs.Path(path)
         return where.getFileSystem(self.spark._jsc.hadoopConfiguration()), where
 
+    def _complete(self, layer: str, name: str, kind: str) -> Iterator[str]:
+        """The table's complete folders of this kind, newest first."""
+        files, where = self._files(self.path(layer, name))
+        if files.exists(where):
+            found = (f.getPath() for f in files.listStatus(where))
+            for folder in sorted((str(p.toString()) for p in found if p.getName().startswith(kind)), reverse=True):
+                if files.exists(self._files(f"{folder}/_SUCCESS")[1]):
+                    yield folder
+
+    def _new_folder(self, layer: str, name: str, kind: str) -> str:
+        return f"{self.path(layer, name)}/{kind}-{time.time_ns():020d}-{uuid4().hex[:8]}"
+
     def version(self, layer: str, name: str) -> str | None:
         """The folder of the table's newest complete version."""
-        files, where = self._files(self.path(layer, name))
-        if not files.exists(where):
-            return None
-        found = sorted((str(f.getPath().toString()) for f in files.listStatus(where)), reverse=True)
-        return next((f for f in found if files.exists(self._files(f"{f}/_SUCCESS")[1])), None)
+        return next(self._complete(layer, name, "version"), None)
+
+    def changes(self, layer: str, name: str) -> list[str]:
+        """The folders of the complete changes appended since the newest version."""
+        version = self.version(layer, name)
+        since = _written_at(version) if version else ""
+        return list(takewhile(lambda f: _written_at(f) > since, self._complete(layer, name, "change")))
+
+    def size(self, folder: str) -> int:
+        """Bytes stored in a folder."""
+        files, where = self._files(folder)
+        return files.getContentSummary(where).getLength()
+
+    def append_change(self, layer: str, name: str, df: DataFrame) -> None:
+        """Store ``df`` beside the table's newest version, which stays as it is."""
+        df.write.parquet(self._new_folder(layer, name, "change"))
 
     def write_table(self, layer: str, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Store ``df`` as the new version of ``layer.name`` and return the stored rows."""
-        path = f"{self.path(layer, name)}/version-{time.time_ns():020d}-{uuid4().hex[:8]}"
+        path = self._new_folder(layer, name, "version")
         writer = df.write
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -67,18 +94,6 @@ class Warehouse:
     def exists(self, layer: str, name: str) -> bool:
         return self.version(layer, name) is not None
 
-    def overwrite_partitions(self, layer: str, name: str, df: DataFrame, partition_by: Sequence[str]) -> None:
-        """Rewrite only the partitions that ``df`` has rows for.
-
-        ``df`` must not read the table it overwrites; stage it first.
-        """
-        path = self.version(layer, name)
-        if path is None:
-            self.write_table(layer, name, df, partition_by)
-            return
-        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(*partition_by).parquet(path)
-
     def publish_view(self, layer: str, name: str, df: DataFrame) -> DataFrame:
         """Store a report's rows, and name them in this session too."""
         stored = self.write_table(layer, name, df)
