@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.config import BuildConfig
 from ledgerloom.operators.hierarchy import account_paths
+from ledgerloom.operators.rows import nearest_rank
 from ledgerloom.plans import (
     anomalies,
     approx,
@@ -25,12 +26,15 @@ from ledgerloom.plans import (
     fx,
     hierarchy,
     intake,
+    ledger,
+    merges,
     portfolio,
     reports,
     returns,
+    reviews,
 )
 from ledgerloom.plans.models import PUBLISHED, Models
-from ledgerloom.sources.readers import Sources
+from ledgerloom.sources.readers import Sources, conform, source_path
 from ledgerloom.sources.warehouse import Warehouse
 from ledgerloom.streaming import ledger_streams
 
@@ -268,6 +272,61 @@ def quality_suite(spark: SparkSession, source_dir: str, config: BuildConfig | No
     return build.quality_report(build.build_all(m, Warehouse.of(spark)))
 
 
+def quality_violations(spark: SparkSession, source_dir: str, config: BuildConfig | None = None) -> DataFrame:
+    """Rebuild the models, then return the rows behind every failing data test."""
+    m = models(spark, source_dir, config)
+    return build.quality_violations(build.build_all(m, Warehouse.of(spark)))
+
+
+def account_dimension_merge(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The account dimension after merging the charts of accounts of the last two
+    days and today's, one by one; accounts keep their key, removed ones stay."""
+    s, cfg, stored = Sources.read(spark, source_dir), BuildConfig(), None
+    for chart in ("accounts_day1", "accounts_day2", "accounts"):
+        accounts = conform(spark.read.parquet(source_path(source_dir, chart)), "accounts")
+        fresh = ledger.account_dimension(accounts, s.account_types, s.asset_products, cfg.run_ts)
+        merged = merges.merge_account_dimension(stored, fresh)
+        stored = Warehouse.of(spark).write_table(cfg.layer("merged_tier3_domain"), "account_dimension", merged)
+    return stored
+
+
+# -------------------------------------------------------------------- reviews
+
+
+def budget_envelope_flows_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Money moved into and out of each budget envelope per month, beside its balance."""
+    m = models(spark, source_dir)
+    return reviews.budget_envelope_flows_monthly(
+        m["journal_flows"], m["enriched_legs"], m.src.accounts, m.src.transactions, m.cfg.envelope_accounts
+    )
+
+
+def restated_balances(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Closed months that the newest tenth of the transaction ids changed."""
+    m = models(spark, source_dir)
+    last_id = nearest_rank(m.src.transactions, "transaction_id", 90)
+    return reviews.restated_balances(m["ledger_legs"], m.src.transactions, last_id or 0)
+
+
+def valuation_ledger_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bank and debt valuations beside the ledger's balance before that day."""
+    m = models(spark, source_dir)
+    return reviews.valuation_ledger_reconciliation(
+        m.src.asset_valuations, m.src.asset_products, m["ledger_legs"], m.src.accounts, m["euro_exchange_rates"]
+    )
+
+
+def portfolio_return_index(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Growth of one pound per asset, company and underlying and in the whole portfolio."""
+    return reviews.portfolio_return_index(asset_monthly_gain(spark, source_dir), Sources.read(spark, source_dir).asset_products)
+
+
+def recurring_payments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Regular monthly payments, and whether they still run."""
+    s = Sources.read(spark, source_dir)
+    return reviews.recurring_payments(s.ledger_entries, s.transactions, s.entry_types)
+
+
 # ------------------------------------------------------------------ streaming
 
 

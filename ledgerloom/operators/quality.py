@@ -67,3 +67,24 @@ def run_checks(model: str, df: DataFrame, checks: Sequence[Check]) -> DataFrame:
             rows.append(one)
     out = reduce(DataFrame.unionByName, rows)
     return out.select(F.lit(model).alias("model"), "test", "columns", F.col("failures").cast("bigint").alias("failures"))
+
+
+def violating_rows(model: str, df: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    """The rows behind each check's failures: model, test, columns and the row's values as text.
+
+    Timestamps are left out.  A repeated value returns every row that has it.
+    """
+    values = F.array(*[F.col(n).cast("string") for n, kind in df.dtypes if kind != "timestamp"]).alias("row_values")
+
+    def label(c: Check) -> Column:
+        return F.struct(F.lit(c.test).alias("test"), F.lit(c.label).alias("columns"))
+
+    failed = [F.when(_violates(c), label(c)) for c in checks if c.test in ROW_RULES]
+    parts = [df.select(F.explode(F.array_compact(F.array(*failed))).alias("_c"), values)] if failed else []
+    for c in checks:
+        if c.test not in ROW_RULES:
+            base = df.where(F.col(c.columns[0]).isNotNull()) if c.test == "unique" else df
+            repeated = base.groupBy(*[F.col(n).alias(f"_{n}") for n in c.columns]).count().where("count > 1")
+            same = [F.col(n).eqNullSafe(F.col(f"_{n}")) for n in c.columns]
+            parts.append(base.join(repeated, same, "left_semi").select(label(c).alias("_c"), values))
+    return reduce(DataFrame.unionByName, parts).select(F.lit(model).alias("model"), "_c.test", "_c.columns", "row_values")

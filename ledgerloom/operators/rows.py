@@ -56,3 +56,22 @@ def replicate(df: DataFrame, copies: Column, chunk: int = 4096) -> DataFrame:
     size = F.least(F.lit(chunk).cast("bigint"), F.col("_n") - F.col("_chunk") * chunk)
     spread = chunks.repartition(F.col("_chunk"), *[F.col(c) for c in df.columns[:1]])
     return spread.withColumn("_k", F.explode(F.sequence(F.lit(1).cast("bigint"), size))).drop("_n", "_chunk", "_k")
+
+
+def nearest_rank(df: DataFrame, column: str, percent: int) -> int | None:
+    """The value of an integer column at a percentile, by nearest rank (None without values).
+
+    Counts per range of values narrow the search, so no task sorts them all.
+    """
+    value = F.col(column)
+    n, lo, hi = df.agg(F.count(value), F.min(value), F.max(value)).first()
+    rank = max(1, -(-percent * n // 100))
+    while n and lo < hi:
+        width = (hi - lo) // 1024 + 1
+        place = F.floor((value - lo) / width).cast("bigint") if width > 1 else value - lo
+        for at, count in sorted(map(tuple, df.where(value.between(lo, hi)).groupBy(place).count().collect())):
+            if rank <= count:
+                lo, hi = lo + at * width, min(hi, lo + (at + 1) * width - 1)
+                break
+            rank -= count
+    return lo

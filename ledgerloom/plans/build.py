@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.quality import Check, run_checks
+from ledgerloom.operators.quality import Check, run_checks, violating_rows
 from ledgerloom.plans.models import PUBLISHED, Models
 from ledgerloom.sources.warehouse import Warehouse
 
@@ -133,3 +133,9 @@ def quality_report(built: dict[str, DataFrame]) -> DataFrame:
     stop the others."""
     parts = [run_checks(model, built[model], checks) for model, checks in declared_checks().items()]
     return reduce(DataFrame.unionByName, parts)
+
+
+def quality_violations(built: dict[str, DataFrame]) -> DataFrame:
+    """The rows behind every failing data test."""
+    parts = [violating_rows(model, built[model], checks) for model, checks in declared_checks().items()]
+    return reduce(DataFrame.unionByName, parts)
