@@ -75,12 +75,25 @@ def _count_terms(terms: np.ndarray) -> Callable[[Batches], Batches]:
     return run
 
 
+def _sum_runs(rows: np.ndarray, begin: np.ndarray) -> np.ndarray:
+    """The sum of each run of rows, by adding neighbours until a run is one row."""
+    while len(rows) > len(begin):
+        size = np.diff(np.append(begin, len(rows)))
+        place = np.arange(len(rows)) - np.repeat(begin, size)
+        even = np.flatnonzero(place % 2 == 0)
+        paired = np.flatnonzero(place[even] + 1 < np.repeat(size, (size + 1) // 2))
+        halved = rows[even]
+        halved[paired] += rows[even[paired] + 1]
+        rows, begin = halved, np.append(0, np.cumsum((size + 1) // 2)[:-1])
+    return rows
+
+
 def _project(passage: np.ndarray, term: np.ndarray, values: np.ndarray, onto: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The rows of (passages by terms) @ onto for the passages that have a term, and which these are."""
     if not len(passage):
         return np.zeros(0, np.int64), np.zeros((0, onto.shape[1]), np.float32)
     begin = np.flatnonzero(np.append(True, np.diff(passage) > 0))
-    return passage[begin], np.add.reduceat(onto[term] * values[:, None], begin)
+    return passage[begin], _sum_runs(onto[term] * values[:, None], begin)
 
 
 def _multiply(terms: np.ndarray, weights: np.ndarray, onto: np.ndarray) -> Callable[[Batches], Batches]:
@@ -93,11 +106,11 @@ def _multiply(terms: np.ndarray, weights: np.ndarray, onto: np.ndarray) -> Calla
                 _, passage, term, times, _ = _passages(part, terms)
                 values = (times * weights[term]).astype(np.float32)
                 which, rows = _project(passage, term, values, onto)
-                back = rows[np.searchsorted(which, passage)] * values[:, None]
                 order = np.argsort(term, kind="stable")
+                back = rows[np.searchsorted(which, passage[order])] * values[order, None]
                 begin = np.flatnonzero(np.diff(term[order], prepend=-1))
                 if len(begin):
-                    total[term[order][begin]] += np.add.reduceat(back[order], begin)
+                    total[term[order][begin]] += _sum_runs(back, begin)
         some = np.flatnonzero(total.any(axis=1))
         yield pa.RecordBatch.from_arrays([pa.array(some), pa.array([total[k].tobytes() for k in some], pa.binary())], ["term", "row"])
 
