@@ -327,6 +327,12 @@ def recurring_payments(spark: SparkSession, source_dir: str) -> DataFrame:
     return reviews.recurring_payments(s.ledger_entries, s.transactions, s.entry_types)
 
 
+def payee_spending(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Total spending per payee, however the bank worded its memos."""
+    s = Sources.read(spark, source_dir)
+    return reviews.payee_spending(s.ledger_entries, s.transactions, s.accounts, s.entry_types, s.account_types)
+
+
 # ------------------------------------------------------------------ streaming
 
 

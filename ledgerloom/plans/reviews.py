@@ -1,5 +1,5 @@
 """Reviews of the household books: envelopes, late entries, valuations against
-the ledger, investment returns and recurring payments."""
+the ledger, investment returns, recurring payments and payees."""
 
 from __future__ import annotations
 
@@ -187,3 +187,38 @@ def recurring_payments(
         .drop("_run")
         .withColumn("still_running", month_number(F.col("last_date")) >= month_number(latest) - 1)
     )
+
+
+def payee_name(memo: Column) -> Column:
+    """The payee that a bank memo names, without notes, payment kind, day or reference number; null if none is left."""
+    name = F.trim(F.substring_index(F.upper(memo), " -- ", 1))
+    name = F.regexp_replace(name, r"^(CARD PAYMENT TO |DD )", "")
+    name = F.trim(F.regexp_replace(name, r"( ON [0-9]{2}| REF [0-9]{6}| [0-9]{6})\z", ""))
+    return F.when(name != "", name)
+
+
+def payee_spending(
+    entries: DataFrame, transactions: DataFrame, accounts: DataFrame, entry_types: DataFrame, account_types: DataFrame
+) -> DataFrame:
+    """Purchases per payee; memos that differ in case, blanks or reference numbers are one payee.
+
+    Purchases are debits to expense accounts.  Those without a memo come under
+    a null payee.
+    """
+    debit = entry_types.where(is_debit(F.col("entry_type_name"))).select("entry_type_id")
+    expense = account_types.where(F.upper("account_type_name") == "EXPENSE").select("account_type_id")
+    bought_on = accounts.join(F.broadcast(expense), "account_type_id").select("account_id")
+    memos = transactions.select("transaction_id", "transaction_date", payee_name(F.col("transaction_description")).alias("payee"))
+    return (
+        entries.join(F.broadcast(debit), "entry_type_id")
+        .join(bought_on, "account_id")
+        .join(memos, "transaction_id")
+        .groupBy("payee")
+        .agg(
+            F.count(F.lit(1)).alias("purchases"),
+            _sum(F.col("amount")).alias("total_amount"),
+            F.count_distinct("account_id").alias("accounts"),
+            F.min("transaction_date").alias("first_date"),
+            F.max("transaction_date").alias("last_date"),
+        )
+    )

@@ -9,6 +9,7 @@ import pytest
 from ledgerloom import jobs
 from ledgerloom.operators.quality import Check, run_checks, violating_rows
 from ledgerloom.operators.rows import nearest_rank
+from ledgerloom.plans.reviews import payee_name
 from ledgerloom.sources.warehouse import Warehouse
 from tests.conftest import data_root
 
@@ -38,3 +39,19 @@ def test_violating_rows_are_those_counted(spark):
 def test_nearest_rank(spark, ids):
     df = spark.createDataFrame([(i,) for i in ids], "id long")
     assert nearest_rank(df, "id", 90) == sorted(ids)[-(-90 * len(ids) // 100) - 1]
+
+
+def test_payee_names(spark):
+    # Made-up bank memos.
+    memos = {
+        "Card payment to Corner Shop on 14": "CORNER SHOP",
+        " dd Water Board REF 123456 ": "WATER BOARD",
+        "Café Zoë 654321 -- shared with a friend": "CAFÉ ZOË",
+        "Studio 54": "STUDIO 54",
+        "Shop REF 123456 ON 02": "SHOP REF 123456",
+        "  ": None,
+        "": None,
+        None: None,
+    }
+    df = spark.createDataFrame([(m,) for m in memos], "memo string")
+    assert {r.memo: r.payee for r in df.select("memo", payee_name(df.memo).alias("payee")).collect()} == memos
