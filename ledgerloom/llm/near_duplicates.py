@@ -196,12 +196,13 @@ def near_duplicates(docs: DataFrame, scratch: Scratch, id_col: str = "doc_id", t
         F.max("c").alias("hi"),
         F.ceil(F.greatest(F.count("*") / BLOCK_ROWS, F.sum(F.octet_length("text")) / BLOCK_BYTES)).alias("blocks"),
     )
-    placed = placed.join(split.where("lo != hi"), "pivot")
-    blocks = placed.groupBy("pivot", F.expr("pmod(xxhash64(id), blocks)").alias("block"))
+    split = scratch.write(split.where("lo != hi"), "split")
+    placed = join_sized(placed, split, ["pivot"], "inner").withColumn("block", F.expr("pmod(xxhash64(id), blocks)"))
+    blocks = placed.repartition("pivot", "block").groupBy("pivot", "block")  # the blocks of one pivot spread over tasks
     blocks = scratch.write(blocks.agg(F.collect_list(F.struct("id", "c", "text")).alias("rows")), "blocks")
     facing = blocks.toDF("pivot", "i", "left").join(blocks.toDF("pivot", "j", "right"), "pivot").where("i <= j")
     more = scratch.write(facing.select("left", "right").mapInArrow(_confirm_blocks(percent), links.schema), "more")
-    scratch.drop("around", "ids", "texts", "blocks")
+    scratch.drop("around", "ids", "texts", "split", "blocks")
 
     components = connected_components(links.unionByName(more), scratch, "all")
     named = classes.select("set_a", "set_b", "id").join(components, "id", "left")

@@ -140,9 +140,9 @@ def remove_repeated_spans(docs: DataFrame, scratch: Scratch, id_col: str = "doc_
     long_enough = keyed.where(F.octet_length("text") >= length).drop("id")
     runs = scratch.write(long_enough.mapInArrow(_runs(length), f"{key}, half bigint, whole bigint, {place}"), "runs")
 
-    halves = runs.groupBy("half").agg(F.count("*").alias("n")).where("n > 1").select("half")
-    runs = scratch.write(runs.join(halves, "half"), "repeated")
-    scratch.drop("runs")
+    halves = scratch.write(runs.groupBy("half").agg(F.count("*").alias("n")).where("n > 1").select("half"), "halves")
+    runs = scratch.write(join_sized(runs, halves, ["half"], "inner"), "repeated")  # stored first, so that Spark can split a common half
+    scratch.drop("runs", "halves")
     example = F.min(F.struct(*_KEY, "lo", "hi", "at", "half")).alias("run")
     wholes = scratch.write(runs.groupBy("half", "whole").agg(F.count("*").alias("n"), example), "wholes")
     spans = runs.join(wholes.where("n > 1").select("half", "whole"), ["half", "whole"]).select(*_KEY, "lo", "hi").distinct()
