@@ -1,7 +1,9 @@
 """Find documents that hold items of a benchmark, word for word or reworded.
 
 Latent semantic retrieval.  Documents are read as overlapping passages of
-words, weighted by TF-IDF over the telling words that the benchmark uses.  A randomised
+words, weighted by TF-IDF over the telling words that the benchmark uses.  How
+common a word is counts over distinct surroundings, so that copies of an item
+don't make its words common, and every item keeps its rarest words.  A randomised
 singular value decomposition of all passages, whose products Spark adds up,
 gives the directions in which these words occur together; passages and items
 are compared by their cosine there.  Each candidate is then settled on its
@@ -27,6 +29,8 @@ LEAST_COSINE = 0.4
 SAME, REWORDED = 0.8, 0.55  # share of an item's words in the common subsequence; the second asks for the answer too
 ANSWER = 4  # words
 COMMON = 0.01  # words in a larger share of passages tell nothing of their subject
+RAREST = 4  # words that every item keeps, however common they are
+AROUND = 3  # words on either side that make up a word's surroundings
 BLOCK_ITEMS = 2000  # benchmark items searched for at a time
 _NOT_LETTER = ~tb.IS_LETTER
 Batches = Iterator[pa.RecordBatch]
@@ -62,15 +66,24 @@ def _passages(part: tb.Slice, terms: np.ndarray) -> tuple[tb.Words, np.ndarray,
     return found, cell // len(terms), cell % len(terms), times, first
 
 
-def _count_terms(terms: np.ndarray) -> Callable[[Batches], Batches]:
+def _surroundings(terms: np.ndarray) -> Callable[[Batches], Batches]:
+    """A fingerprint of the words around each occurrence of a term, and around each stride's first word as one more term."""
+
     def run(batches: Batches) -> Batches:
-        counts = np.zeros(len(terms) + 1, np.int64)
         for batch in batches:
             for part in tb.slices(batch["text"]):
-                _, _, term, _, first = _passages(part, terms)
-                counts[:-1] += np.bincount(term, minlength=len(terms))
-                counts[-1] += first[-1]
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(counts))), pa.array(counts)], ["term", "n"])
+                found = tb.words(part, _NOT_LETTER)
+                text = tb.text_of(found.bounds)
+                at = np.minimum(np.searchsorted(terms, found.hashes), len(terms) - 1)
+                hit = np.flatnonzero(terms[at] == found.hashes)
+                begins = np.flatnonzero((np.arange(len(text)) - found.bounds[text]) % STRIDE == 0)
+                place = np.append(hit, begins)
+                low, high = found.bounds[text[place]], found.bounds[text[place] + 1] - 1
+                around = np.zeros(len(place), np.uint64)
+                for k in range(-AROUND, AROUND + 1):
+                    around = around * np.uint64(0x9FB21C651E98DF25) + found.hashes[np.clip(place + k, low, high)]
+                term = np.append(at[hit], np.full(len(begins), len(terms)))
+                yield pa.RecordBatch.from_arrays([pa.array(term), pa.array(around.view(np.int64))], ["term", "around"])
 
     return run
 
@@ -171,12 +184,15 @@ def _find(items: _Items) -> Callable[[Batches], Batches]:
 
 def _fit(texts: DataFrame, ids: list[object], words: list[np.ndarray]) -> _Items:
     terms = np.unique(np.concatenate(words))
-    counted = texts.mapInArrow(_count_terms(terms), "term bigint, n bigint").groupBy("term").agg(F.sum("n").alias("n")).toPandas()
+    counted = texts.mapInArrow(_surroundings(terms), "term bigint, around bigint").groupBy("term").agg(F.approx_count_distinct("around").alias("n")).toPandas()
     counts = np.zeros(len(terms) + 1)
     counts[counted["term"]] = counted["n"]
-    telling = counts[:-1] <= max(COMMON * counts[-1], 1)
-    telling[np.argmin(counts[:-1])] = True
-    terms, weights = terms[telling], np.log((counts[-1] + 1) / (counts[:-1][telling] + 1)) + 1e-3
+    passages, counts = counts[-1], counts[:-1] * (PASSAGE // STRIDE)  # each word lies in so many passages
+    telling = counts <= max(COMMON * passages, PASSAGE // STRIDE)
+    for w in words:
+        own = np.searchsorted(terms, np.unique(w))
+        telling[own[np.argsort(counts[own], kind="stable")[:RAREST]]] = True
+    terms, weights = terms[telling], np.log1p(passages / (counts[telling] + 1)) + 1e-3
     width = min(RANK + SPARE, len(terms))
     basis = np.linalg.qr(np.random.default_rng(7).standard_normal((len(terms), width)))[0].astype(np.float32)
     for _ in range(ROUNDS + 1):

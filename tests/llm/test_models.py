@@ -118,3 +118,16 @@ def test_benchmark_items_are_found(spark, sf01):
     truth = {(r["doc_id"], k) for r in docs.collect() for k, t in plain.items() if t in " ".join(r["text"].split())}
     assert len(truth - found) <= 0.1 * len(truth)
     assert find_contaminated(asked, items.limit(0)).count() == 0
+
+
+def test_items_that_many_documents_hold_are_found(spark, sf01):
+    docs, items = (spark.read.parquet(f"{sf01}/{t}.parquet") for t in ("documents", "benchmark"))
+    texts = {r["doc_id"]: r["text"].split(" ") for r in docs.collect()}
+    often = [w for w, _ in Counter(w for t in texts.values() for w in t if w.isalpha()).most_common(30)]
+    common = (10**6, " ".join(often[k * 7 % 30] for k in range(30)))  # a made-up item of the most common words
+    for item in (tuple(items.orderBy("item_id").first()), common):
+        planted = {k for k in texts if k % 3 == 0}
+        leaked = [(k, " ".join([*t[: k % len(t)], item[1], *t[k % len(t) :]] if k in planted else t)) for k, t in texts.items()]
+        asked = items.unionByName(spark.createDataFrame([common], items.schema))
+        found = find_contaminated(spark.createDataFrame(leaked, "doc_id long, text string"), asked)
+        assert planted <= {r["doc_id"] for r in found.where(f"item_id = {item[0]}").collect()}
