@@ -91,6 +91,20 @@ def test_repeated_lines_go_but_for_the_first(spark, scratch):
     assert [(out[k]["text"], out[k]["id"], out[k]["band"]) for k in (3, 4, 5, 6)] == [(None, "c", 3), ("", None, None), ("single", "e", 5), ("single", "f", 6)]
 
 
+def test_short_blocks_of_lines_go_whole(spark, scratch):
+    rows, want = [], {}
+    for k in range(140):
+        block = [f"shared {k} line {j}" for j in range(2 + k % 7)]
+        own = [f"own {k} line {j}" for j in range(6)]
+        rows += [(k, "\n".join([f"first {k}", *block, "", f"end {k}"]), "a", k), (1000 + k, "\n".join([*own[: k % 6], *block, *own[k % 6 :]]), "a", k)]
+        want |= {k: (rows[-2][1], 0), 1000 + k: ("\n".join(own), 1)}
+    for k, (text, left, n) in enumerate([("a\na\na", "a\na\na", 0), ("b\nc\nb\nc\nb\n", "b\nc\n", 1), ("d\n\n\ne", "d\n\n\ne", 0), ("f\n\n\ng", "f\n\n\ng", 0), ("d\n\n\ng", "d\n\n\ng", 0)]):
+        rows.append((2000 + k, text, "a", k))
+        want[2000 + k] = (left, n)
+    out = remove_repeated_lines(spark.createDataFrame(rows, SCHEMA).repartition(4), scratch, count_col="gone")
+    assert {r["doc_id"]: (r["text"], r["gone"]) for r in out.collect()} == want
+
+
 def test_lines_left_come_from_the_text_in_order(spark, sf001, scratch):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     before = {r["doc_id"]: r["text"].split("\n") for r in docs.collect()}
