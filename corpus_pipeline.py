@@ -37,7 +37,7 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, source_dir: str) ->
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """One document of each near-duplicate group."""
     scratch = Scratch(spark)
-    return _without(docs, near_duplicates(docs, scratch).where("not kept"), scratch)
+    return _without(docs, near_duplicates(docs, scratch, percent=80).where("not kept"), scratch)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
