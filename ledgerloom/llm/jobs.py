@@ -17,11 +17,14 @@ from ledgerloom.llm.language_id import fit_languages, identify_language
 from ledgerloom.llm.near_duplicates import near_duplicates
 from ledgerloom.llm.ngram_model import score_ngrams, train_ngrams
 from ledgerloom.llm.packing import pack_documents
+from ledgerloom.llm.prefix_trie import prefix_trie, with_end_digests
 from ledgerloom.llm.quality_rules import apply_rules, learn_rules, text_statistics
+from ledgerloom.llm.ranked_search import rank_documents
 from ledgerloom.llm.repeated_lines import remove_repeated_lines
 from ledgerloom.llm.repeated_spans import remove_repeated_spans
 from ledgerloom.llm.scratch import Scratch
 from ledgerloom.llm.sharding import shard_documents
+from ledgerloom.llm.similar_vectors import similar_vectors
 from ledgerloom.llm.toxicity import fit_toxicity, score_toxicity
 
 SHARDS = 24
@@ -119,3 +122,18 @@ def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
     return pack_documents(docs, Scratch(spark), vocabulary("byte_bpe_50k.json"), digest=True).select(
         "doc_id", F.col("piece"), "start", "length", "ids_crc32", "sequence_id", "offset"
     )
+
+
+def similar_vector_components(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The group of nearly parallel vectors that each row of ``embeddings.parquet`` is in."""
+    return similar_vectors(read(spark, source_dir, "embeddings"), Scratch(spark))
+
+
+def conversation_nodes(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """The trie of all conversations, those without turns included, with a digest of the ones that end at each node."""
+    return with_end_digests(prefix_trie(turns, Scratch(turns.sparkSession), conversations))
+
+
+def benchmark_rankings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item."""
+    return rank_documents(read(spark, source_dir, "documents"), read(spark, source_dir, "benchmark"))
