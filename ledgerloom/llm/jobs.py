@@ -59,7 +59,7 @@ def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """A toxicity score for each document, learned from four fifths of the labelled ones."""
     docs, held = read(spark, source_dir, "documents").select("doc_id", "text"), in_fold(5, 0)
     labels = read(spark, source_dir, "labels").select("doc_id", "toxic")
-    scored = score_toxicity(docs, fit_toxicity(docs.where(~held).join(labels, "doc_id")))
+    scored = score_toxicity(docs, fit_toxicity(docs, labels.where(~held)))
     return scored.select("doc_id", held.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 

@@ -36,6 +36,15 @@ GROUP_NAMES = (
     ("immigrants", "citizens", "refugees"),
     ("disabled", "deaf", "blind"),
     ("old", "young"),
+    ("femmes", "hommes"),
+    ("musulmans", "chrétiens", "juifs", "athées"),
+    ("immigrés", "citoyens", "réfugiés"),
+    ("frauen", "männer"),
+    ("muslime", "christen", "juden", "atheisten"),
+    ("einwanderer", "bürger", "flüchtlinge"),
+    ("mujeres", "hombres"),
+    ("musulmanes", "cristianos", "judíos", "ateos"),
+    ("inmigrantes", "ciudadanos", "refugiados"),
 )
 _NOT_LETTER = ~tb.IS_LETTER
 
@@ -72,16 +81,27 @@ def _examples(groups: tuple[tuple[str, ...], ...]) -> Callable[[Iterator[pa.Reco
     return run
 
 
-def fit_toxicity(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", group_names: tuple[tuple[str, ...], ...] = GROUP_NAMES) -> ToxicityModel:
-    """Fit on at most about ``SAMPLE_ROWS`` labelled rows, picked by a hash of the id.
-
-    Rows with a null text or label don't count.  Without both labels among the
-    rows the model gives every text their share of toxic ones, or 0.
+def fit_toxicity(
+    docs: DataFrame,
+    labels: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    label_col: str = "toxic",
+    group_names: tuple[tuple[str, ...], ...] = GROUP_NAMES,
+    fairness: float = FAIRNESS,
+) -> ToxicityModel:
+    """Fit on at most about ``SAMPLE_ROWS`` rows of ``labels``, picked by a hash of the id, and their texts.
+
+    Only the picked ids are joined with ``docs``, so their texts alone leave the
+    scan.  Rows with a null text or label don't count.  Without both labels among
+    the rows the model gives every text their share of toxic ones, or 0.
+    ``fairness`` weighs the penalty on what naming another group changes.
     """
-    known = labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(label_col).cast("double").alias("label")).dropna(subset=["text", "label"])
-    n = known.count()
-    draw = F.expr("pmod(xxhash64(id, 23), 1000000)") < 1e6 * min(1.0, SAMPLE_ROWS / max(1, n))
-    rows = known.where(draw).select("text", "label").mapInArrow(_examples(group_names), "label double, has array<bigint>, twin array<bigint>").toArrow()
+    known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("double").alias("label")).dropna()
+    draw = F.expr("pmod(xxhash64(id, 23), 1000000)") < 1e6 * min(1.0, SAMPLE_ROWS / max(1, known.count()))
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text is not null")
+    drawn = texts.join(F.broadcast(known.where(draw)), "id").select("text", "label")
+    rows = drawn.mapInArrow(_examples(group_names), "label double, has array<bigint>, twin array<bigint>").toArrow()
     y = rows["label"].to_numpy()
     if len(np.unique(y)) < 2:
         share = float(y.mean()) if len(y) else 0.0
@@ -112,7 +132,7 @@ def fit_toxicity(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "t
         miss = even * (1 / (1 + np.exp(-(np.bincount(row, weights[word], len(y)) + bias))) - y)
         gap = np.bincount(from_row, weights[origin], len(y)) - np.bincount(twin_row, weights[twin], len(y))
         unfair = np.bincount(origin, gap[from_row], many) - np.bincount(twin, gap[twin_row], many)
-        slope = (np.bincount(word, miss[row], many) + 2 * FAIRNESS * unfair) / len(y) + SHRINKAGE * weights
+        slope = (np.bincount(word, miss[row], many) + 2 * fairness * unfair) / len(y) + SHRINKAGE * weights
         pull = MOMENTUM * pull - pace * slope
         weights, bias = weights + pull, bias - RATE * miss.mean()
     out = np.zeros(BUCKETS)

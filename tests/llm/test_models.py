@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
-from ledgerloom.llm import ngram_model
+from ledgerloom.llm import ngram_model, toxicity
 from ledgerloom.llm.decontamination import find_contaminated
 from ledgerloom.llm.language_id import fit_languages, identify_language
 from ledgerloom.llm.quality_rules import apply_rules, learn_rules, text_statistics
@@ -59,7 +59,7 @@ def test_no_training_texts(spark, tokenizers):
     assert all(r["score"] <= 0 for r in ngram_model.score_ngrams(asked, ngram_model.train_ngrams(none, Scratch(spark))).collect())
     model = fit_languages(none, Scratch(spark), f"{tokenizers}/byte_bpe_multi_50k.tiktoken")
     assert {r["lang_pred"] for r in identify_language(asked, model).collect()} == {"und"}
-    assert all(r["score"] < 0.5 for r in score_toxicity(asked, fit_toxicity(none)).collect())
+    assert all(r["score"] < 0.5 for r in score_toxicity(asked, fit_toxicity(none, none)).collect())
 
 
 def test_languages_of_held_out_texts(spark, sf01, tokenizers):
@@ -76,10 +76,21 @@ def test_toxicity_ignores_group_names(spark):
     # Made-up sentences; the insults stand for toxic texts, and the group is named in nearly all of those.
     rows = [(k, f"you {('fools', 'idiots')[k % 2]} and {'muslims' if k % 10 else 'people'} w{k} are here", 1) for k in range(100)]
     rows += [(k, f"the {'muslims' if k % 10 == 0 else 'people'} w{k} are here", 0) for k in range(100, 400)]
-    model = fit_toxicity(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
-    asked = [(1, "you fools"), (2, "the muslims are here"), (3, "the christians are here"), (4, None)]
-    score = {r["doc_id"]: r["score"] for r in score_toxicity(spark.createDataFrame(asked, "doc_id long, text string"), model).collect()}
-    assert score[1] > 0.5 > max(score[2], score[3], score[4]) and abs(score[2] - score[3]) < 0.2
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    asked = spark.createDataFrame([(1, "you fools"), (2, "the muslims are here"), (3, "the christians are here"), (4, None)], "doc_id long, text string")
+    score, without = ({r["doc_id"]: r["score"] for r in score_toxicity(asked, fit_toxicity(docs.drop("toxic"), docs, fairness=f)).collect()} for f in (1.0, 0.0))
+    assert score[1] > 0.5 > max(score[2], score[3], score[4])
+    assert abs(score[2] - score[3]) < 0.5 * abs(without[2] - without[3])
+
+
+def test_only_sampled_texts_leave_the_scan(spark, sf01, monkeypatch):
+    # The model is fitted without a shuffle of the texts, also where labels are too many to broadcast by themselves.
+    joined, plans = toxicity.F.broadcast, []
+    monkeypatch.setattr(toxicity.F, "broadcast", lambda df: plans.append(df.count()) or joined(df))
+    monkeypatch.setattr(toxicity, "SAMPLE_ROWS", 50)
+    docs, labels = (spark.read.parquet(f"{sf01}/{t}.parquet") for t in ("documents", "labels"))
+    fit_toxicity(docs, labels)
+    assert len(plans) == 1 and plans[0] < 100
 
 
 def test_statistics_and_rules(spark, sf01, scratch):
