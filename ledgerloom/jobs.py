@@ -32,6 +32,7 @@ from ledgerloom.plans import (
     reports,
     returns,
     reviews,
+    valuations,
 )
 from ledgerloom.plans.models import PUBLISHED, Models
 from ledgerloom.sources.readers import Sources, conform, source_path
@@ -278,6 +279,38 @@ def quality_violations(spark: SparkSession, source_dir: str, config: BuildConfig
     return build.quality_violations(build.build_all(m, Warehouse.of(spark)))
 
 
+def build_comparison(spark: SparkSession, source_dir: str, config: BuildConfig | None = None) -> DataFrame:
+    """Rebuild everything on the charts of accounts of the last two days and of today,
+    keep the last two builds and count the rows in which they differ, per model."""
+    warehouse, builds = Warehouse.of(spark), []
+    for chart in ("accounts_day1", "accounts_day2", "accounts"):
+        accounts = conform(spark.read.parquet(source_path(source_dir, chart)), "accounts")
+        m = Models(Sources.read(spark, source_dir).replace(accounts=accounts), config)
+        builds = [*builds[-1:], build.build_all(m, warehouse)]
+    warehouse.drop_superseded(keep=2)
+    return build.compare_builds(*builds)
+
+
+BACKLOG_DAYS = 31
+
+
+def ledger_entries_merge(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The journal legs after merging the accounting app's changes in order of delivery.
+
+    The feed grows by a day at a time.  Days that have waited are merged together,
+    ``BACKLOG_DAYS`` at most.
+    """
+    feed, cfg = spark.read.parquet(source_path(source_dir, "ledger_changes")), BuildConfig()
+    legs = merges.LegStore(Warehouse.of(spark), cfg.layer("merged_raw"), cfg.layer("quarantine"))
+    legs.create(feed)
+    day, last = feed.agg(F.min("delivered_on"), F.max("delivered_on")).first()
+    while day and day <= last:
+        after = day + dt.timedelta(days=BACKLOG_DAYS)
+        legs.merge(feed.where((F.col("delivered_on") >= F.lit(day)) & (F.col("delivered_on") < F.lit(after))))
+        day = after
+    return legs.read()
+
+
 def account_dimension_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     """The account dimension after merging the charts of accounts of the last two
     days and today's, one by one; accounts keep their key, removed ones stay."""
@@ -369,6 +402,25 @@ def stream_journal_flows(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- analytics
 
 
+def estimated_valuations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every asset's value in each month, also where nobody valued it."""
+    m = _one_row_per_product(spark, source_dir)
+    return valuations.estimated_valuations(m["asset_values"], m["asset_cashflows"])
+
+
+def portfolio_projection(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What the portfolio, each company and each underlying may be worth in the coming years."""
+    m = _one_row_per_product(spark, source_dir)
+    estimates = valuations.estimated_valuations(m["asset_values"], m["asset_cashflows"])
+    return valuations.portfolio_projection(portfolio_return_index(spark, source_dir), estimates, m["asset_cashflows"], m.src.asset_products)
+
+
+def _one_row_per_product(spark: SparkSession, source_dir: str) -> Models:
+    """The models over a product sheet without the rows that were entered twice."""
+    sources = Sources.read(spark, source_dir)
+    return Models(sources.replace(asset_products=sources.asset_products.distinct()))
+
+
 def irr_per_entity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Annualized internal rate of return of every investment series."""
     m = models(spark, source_dir)

@@ -3,7 +3,8 @@
 The build computes the 35 published models in dependency order with one run
 timestamp.  Table models are written in full to their layer and read back, so
 every later model reads the stored table instead of recomputing its lineage;
-view models are stored after them, so that later sessions can read every model.
+view models are stored too.  At the end all of them are published at once, so that
+readers never see models of two builds side by side.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from ledgerloom.sources.warehouse import Warehouse
 # Intermediate results read by several published models, stored once per
 # build (before the first model that reads them) in a scratch layer.
 SHARED = {
+    "enriched_legs": "journal_flows",
     "asset_values": "asset_profits",
     "asset_cashflows": "asset_profits",
     "scoped_profits": "profit_consolidated_all",
@@ -30,33 +32,58 @@ SCRATCH_LAYER = "build_scratch"
 
 
 def build_all(models: Models, warehouse: Warehouse) -> dict[str, DataFrame]:
-    """Materialize every published model; returns the model name to its
-    stored rows."""
+    """Materialize every published model and publish them together; returns the
+    model name to its stored rows."""
     out: dict[str, DataFrame] = {}
+    folders: dict[str, str] = {}
     for name, (layer, kind) in PUBLISHED.items():
         for shared, first_reader in SHARED.items():
             if first_reader == name:
                 stored = warehouse.write_table(models.cfg.layer(SCRATCH_LAYER), shared, models[shared])
                 models.override(shared, stored)
         target_layer = models.cfg.layer(layer)
-        df = models[name]
+        folder = folders[f"{target_layer}.{name}"] = warehouse.store(target_layer, name, models[name])
+        out[name] = warehouse.spark.read.parquet(folder)
         if kind == "table":
-            stored = warehouse.write_table(target_layer, name, df)
-            models.override(name, stored)
-            out[name] = stored
+            models.override(name, out[name])
         else:
-            out[name] = warehouse.publish_view(target_layer, name, df)
+            out[name].createOrReplaceTempView(f"{target_layer}__{name}")
+    warehouse.publish(folders)
     return out
 
 
 def catalog(warehouse: Warehouse, models: Models) -> DataFrame:
     """Name, columns and row count of every published model, as this warehouse's session reads them."""
-    names = [f"{models.cfg.layer(layer)}.{name}" for name, (layer, _) in PUBLISHED.items()]
+    folders = warehouse.published()  # one build's, however many are published meanwhile
     parts = []
-    for name in names:
-        stored = warehouse.table(name)
+    for layer, name in ((models.cfg.layer(layer), name) for name, (layer, _) in PUBLISHED.items()):
+        stored = warehouse.spark.read.parquet(folders[f"{layer}.{name}"])
         columns = F.array(*map(F.lit, stored.columns)).alias("column_names")
-        parts.append(stored.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("name"), columns, "row_count"))
+        counted = stored.agg(F.count(F.lit(1)).alias("row_count"))
+        parts.append(counted.select(F.lit(f"{layer}.{name}").alias("name"), columns, "row_count"))
+    return reduce(DataFrame.unionByName, parts)
+
+
+# What every build writes anew: times of the run, and keys that follow the names' order.
+RENEWED = ("created_date", "extraction_date", "account_id", "from_account_id", "to_account_id")
+
+
+def compare_builds(previous: dict[str, DataFrame], current: dict[str, DataFrame]) -> DataFrame:
+    """Per model, how many rows only one of two builds has.
+
+    Rows match one to one on all columns but the ``RENEWED`` ones, NULLs included.
+    Both builds' rows are counted together in one aggregation per model, so the many
+    that are alike cancel out before anything is compared.
+    """
+    parts = []
+    for name, rows in current.items():
+        columns = [c for c in rows.columns if c not in RENEWED]
+        both = previous[name].select(*columns, F.lit(0).alias("_now")).unionByName(rows.select(*columns, F.lit(1).alias("_now")))
+        counts = both.groupBy(*columns).agg(F.count_if(F.col("_now") == 0).alias("_before"), F.sum("_now").alias("_after"))
+        more = F.col("_after") - F.col("_before")
+        totals = {"previous_rows": F.col("_before"), "current_rows": F.col("_after"), "rows_added": F.greatest(more, F.lit(0)), "rows_removed": F.greatest(-more, F.lit(0))}
+        sums = [F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(label) for label, c in totals.items()]
+        parts.append(counts.agg(*sums).select(F.lit(name).alias("model"), *totals))
     return reduce(DataFrame.unionByName, parts)
 
 

@@ -9,6 +9,7 @@
   accumulating snapshot.  Merging late legs changes the affected accounts'
   months and every later month, widens the month range when needed, and
   rewrites only changed rows.
+* :class:`LegStore` keeps the raw journal legs current from a feed of changes.
 * :func:`merge_account_dimension` keeps surrogate keys stable across rebuilds
   of the account dimension.
 
@@ -37,7 +38,7 @@ from ledgerloom.plans.ledger import (
     running_balances_by_name,
 )
 from ledgerloom.sources.warehouse import Warehouse
-from ledgerloom.streaming.keyed_table import KeyedTable
+from ledgerloom.streaming.keyed_table import FOLD_AFTER, KeyedTable
 
 CALENDAR_COLUMNS = ["date", "ratio_to_gbp", "ratio_to_dollar", "source", "extraction_date"]
 
@@ -163,6 +164,57 @@ class SnapshotStore:
         return self.snapshot.read().select(*SNAPSHOT_COLUMNS)
 
 
+LEG_COLUMNS = ["leg_id", "transaction_id", "account_id", "entry_type_id", "amount"]
+
+
+class LegStore:
+    """Journal legs by ``leg_id``, kept current from the accounting app's changes.
+
+    Of a leg's changes the one with the highest ``change_id`` decides, whenever it
+    was delivered, so merges may come in any order and be repeated.  A merge appends
+    what decides within its batch and reads nothing stored; readers settle the rest in
+    one aggregation.  Deleted legs are kept as such, or an older change delivered
+    later would revive them.
+    """
+
+    def __init__(self, warehouse: Warehouse, layer: str, quarantine: str, name: str = "ledger_entries"):
+        self.warehouse, self.layer, self.name = warehouse, layer, name
+        self.rejected = KeyedTable(warehouse, quarantine, f"{name}__changes", ("change_id", "delivered_on"))
+
+    @staticmethod
+    def _deciding(changes: DataFrame) -> DataFrame:
+        # Changes that share their id differ by mistake: a delete wins, then the highest values.
+        last = F.max(F.struct("change_id", "deleted", *LEG_COLUMNS[1:])).alias("_last")
+        return changes.groupBy("leg_id").agg(last).select("leg_id", "_last.*")
+
+    def create(self, changes: DataFrame) -> None:
+        """Start without legs; ``changes`` only lends its columns."""
+        kinds = dict(changes.dtypes)
+        none = changes.limit(0).select("leg_id", "change_id", F.lit(False).alias("deleted"), *LEG_COLUMNS[1:])
+        self.warehouse.store(self.layer, self.name, none)
+        self.rejected.overwrite(changes.limit(0).select(*kinds))
+
+    def merge(self, batch: DataFrame) -> None:
+        """Merge changes; those that are neither insert, update nor delete go to quarantine."""
+        operation = F.lower("operation")
+        known = F.coalesce(operation.isin("insert", "update", "delete"), F.lit(False))
+        rejected = batch.where(~known)
+        if not rejected.isEmpty():
+            self.rejected.replace(rejected)
+        changes = self._deciding(batch.where(known).withColumn("deleted", operation == "delete"))
+        self.warehouse.append_change(self.layer, self.name, changes)
+        appended = self.warehouse.changes(self.layer, self.name)
+        if len(appended) % FOLD_AFTER == 0 and sum(map(self.warehouse.size, appended)) >= self.warehouse.size(self.warehouse.version(self.layer, self.name)):
+            self.warehouse.store(self.layer, self.name, self._stored())
+
+    def _stored(self) -> DataFrame:
+        folders = [self.warehouse.version(self.layer, self.name), *self.warehouse.changes(self.layer, self.name)]
+        return self._deciding(self.warehouse.spark.read.parquet(*folders))
+
+    def read(self) -> DataFrame:
+        return self._stored().where("not deleted").select(*LEG_COLUMNS)
+
+
 def natural_keys(dimension: DataFrame) -> DataFrame:
     """A key that survives renames: the source account id, or the product
     name for products without an account, plus an ordinal among rows that

@@ -110,11 +110,10 @@ def valuation_ledger_reconciliation(
     )
 
 
-def portfolio_return_index(gains: DataFrame, products: DataFrame) -> DataFrame:
-    """Growth of one pound per asset, company, underlying and in the whole portfolio.
+def return_groups(rows: DataFrame, products: DataFrame) -> DataFrame:
+    """``rows`` of assets once for each group they count in: ``scope`` and ``entity`` are added.
 
-    Each month's return is the gain over what was invested, so deposits and
-    withdrawals leave the index alone; ``drawdown`` is the fall from its peak.
+    These are the asset itself, the portfolio, and the companies and underlyings of its product.
     """
     def scope(name: str, entity: Column) -> Column:
         return F.struct(F.lit(name).alias("scope"), entity.alias("entity"))
@@ -127,10 +126,20 @@ def portfolio_return_index(gains: DataFrame, products: DataFrame) -> DataFrame:
         .agg(F.collect_set("_group").alias("_groups"))
     )
     own = F.array(scope("asset", F.col("entity_name")), scope("portfolio", F.lit("Total Portfolio")))
+    every = F.concat(own, F.coalesce("_groups", F.filter(own, lambda _: F.lit(False))))
+    others = [c for c in rows.columns if c != "entity_name"]
+    return rows.join(member, "entity_name", "left").select(*others, F.inline(every))
+
+
+def portfolio_return_index(gains: DataFrame, products: DataFrame) -> DataFrame:
+    """Growth of one pound per asset, company, underlying and in the whole portfolio.
+
+    Each month's return is the gain over what was invested, so deposits and
+    withdrawals leave the index alone; ``drawdown`` is the fall from its peak.
+    """
     invested = gains.withColumn("_invested", F.col("opening_value") + F.col("inflow")).where(F.col("_invested") > 0)
     months = (
-        invested.join(member, "entity_name", "left")
-        .select("first_day_of_month", "gain", "_invested", F.inline(F.concat(own, F.coalesce("_groups", F.filter(own, lambda _: F.lit(False))))))
+        return_groups(invested.select("entity_name", "first_day_of_month", "gain", "_invested"), products)
         .groupBy("scope", F.col("entity").alias("entity_name"), "first_day_of_month")
         .agg((F.sum("gain").cast("double") / F.sum("_invested").cast("double")).alias("monthly_return"))
     )

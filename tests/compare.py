@@ -16,7 +16,7 @@ from ledgerloom.sources.schemas import SOURCE_NAMES
 def duck(source_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in SOURCE_NAMES:
+    for name in (*SOURCE_NAMES, "ledger_changes"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{source_dir}/{name}.parquet')")
     return con
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ledgerloom import jobs
 from ledgerloom.config import BuildConfig
 from ledgerloom.operators.quality import Check, run_checks
+from ledgerloom.plans import build
 from ledgerloom.plans.models import PUBLISHED
 from ledgerloom.plans.reference_sql import reference_sql
 from ledgerloom.sources.warehouse import Warehouse
@@ -50,11 +51,60 @@ def test_readers_keep_their_version(spark, tmp_path):
     assert not wh.exists("layer", "other")
 
 
-def test_catalog_lists_every_model_from_another_session(spark, sf001):
-    rows = {r.name: r for r in jobs.published_catalog(spark, sf001, RUN).collect()}
-    jobs.daily_build(spark, sf001, RUN)
-    assert set(rows) == {f"dev_{layer}.{name}" for name, (layer, _) in PUBLISHED.items()}
-    assert all(r.column_names for r in rows.values())
+def test_published_models_come_from_one_build(spark, sf001, odd, tmp_path):
+    wh = Warehouse.of(spark, str(tmp_path))
+    first = jobs.models(spark, odd, RUN)
+    build.build_all(first, wh)
+    names = [f"dev_{layer}.{name}" for name, (layer, _) in PUBLISHED.items()]
+    counts = {n: wh.table(n).count() for n in names}
+    wh.write_table("dev_tier3_domain", "flow_fact", spark.range(3))  # a table of its own, as a single query stores it
+
+    stopped = jobs.models(spark, sf001, RUN)
+    stopped.override("cashflows", spark.range(9).selectExpr("if(id = 8, raise_error('stopped midway'), id) as id"))
+    with pytest.raises(Exception, match="stopped midway"):
+        build.build_all(stopped, wh)
+    other = Warehouse.of(spark.newSession(), str(tmp_path))
+    assert {n: other.table(n).count() for n in names} == counts
+    assert {r.name: r.row_count for r in build.catalog(other, first).collect()} == counts
+    assert all(r.column_names for r in build.catalog(other, first).collect())
+
+
+def test_old_builds_go_and_newer_ones_stay(spark, tmp_path):
+    def folders(name):
+        return {p.name for p in (tmp_path / "layer" / name).iterdir()}
+
+    def publish(wh, n):
+        wh.publish({f"layer.{name}": wh.store("layer", name, spark.range(n)) for name in ("a", "b")})
+
+    earlier, wh = Warehouse.of(spark, str(tmp_path)), Warehouse.of(spark, str(tmp_path))
+    assert wh.drop_superseded() == [] and wh.published() == {}
+    publish(earlier, 1)
+    publish(wh, 2)
+    reader = wh.table("layer.a")
+    publish(wh, 3)
+    wh.store("layer", "a", spark.range(9))  # left by a build that never ended
+    assert len(wh.superseded()) == 3  # that one, and both tables of the first build
+    assert len(wh.drop_superseded()) == 1 and len(folders("a")) == 3  # the first build isn't this object's to delete
+    assert (reader.count(), wh.table("layer.a").count()) == (2, 3)
+    publish(wh, 4)
+    wh.drop_superseded()
+    assert len(folders("a")) == 3 and wh.table("layer.b").count() == 4
+    assert {wh.spark.read.parquet(f).count() for back in (0, 1) for f in wh.published(back).values()} == {3, 4}
+
+
+def test_builds_are_compared_row_by_row(spark):
+    kinds = "name string, amount int, account_id long"
+    before = spark.createDataFrame([("a", 1, 1), ("a", 1, 2), ("b", None, 3), ("c", 3, 4)], kinds)
+    after = spark.createDataFrame([("a", 1, 9), ("b", None, 8), ("C", 3, 7), ("c", 4, 6), ("c", 4, 5)], kinds)
+    assert [tuple(r) for r in build.compare_builds({"m": before}, {"m": after}).collect()] == [("m", 4, 5, 3, 2)]
+    assert [tuple(r) for r in build.compare_builds({"m": before.limit(0)}, {"m": after.limit(0)}).collect()] == [("m", 0, 0, 0, 0)]
+
+
+def test_daily_charts_change_the_models_of_accounts(spark, odd):
+    rows = {r.model: r for r in jobs.build_comparison(spark, odd, RUN).collect()}
+    assert set(rows) == set(PUBLISHED)
+    assert all(r.previous_rows + r.rows_added - r.rows_removed == r.current_rows for r in rows.values())
+    assert rows["account_dimension"].rows_added > 0 and rows["gbp_ecb_exchange_rates"].rows_added == 0
 
 
 def test_quality_suite_lists_every_declared_test(spark, sf001):

@@ -25,7 +25,9 @@ def physical(df) -> str:
 
 @pytest.mark.parametrize("name", PURE)
 def test_no_cartesian_product_or_python(spark, sf001, name):
-    plan = physical(getattr(jobs, name)(spark, sf001))
+    # A model's own plan; the query of one that is a table stores it first.
+    df = jobs.models(spark, sf001)[name] if name in PUBLISHED else getattr(jobs, name)(spark, sf001)
+    plan = physical(df)
     assert "CartesianProduct" not in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     # The only nested-loop join allowed is the range lookup of the bands.
@@ -43,5 +45,5 @@ def test_scans_read_only_needed_columns(spark, sf001):
 
 
 def test_lookup_joins_are_broadcast(spark, sf001):
-    plan = physical(jobs.gl_monthly_periodic_snapshot(spark, sf001))
+    plan = physical(jobs.models(spark, sf001)["gl_monthly_periodic_snapshot"])
     assert plan.count("BroadcastHashJoin") >= 4
