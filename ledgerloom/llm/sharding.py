@@ -5,7 +5,8 @@ spread widest, at the point that divides its bytes in proportion to the shards
 on either side.  The point is found from sums per histogram bin, finer around
 it in every pass, for all nodes of a level at once; only these sums reach the
 driver.  Documents that agree in the dimension are ordered by their text's
-checksum, so that equal texts stay together unless their group is too large.
+checksum, so that equal texts stay together unless their group makes up more than
+a tenth of a shard.
 """
 
 from __future__ import annotations
@@ -18,9 +19,10 @@ from pyspark.sql import functions as F
 from ledgerloom.llm.numbering import number_within
 from ledgerloom.llm.scratch import Scratch
 
-_STEPS = 20  # bits for a place in a dimension; below them 32 for the checksum and 11 for the row
-_BITS, _ROW_BITS, _DIGIT = 63, 11, 9
+_STEPS = 20  # bits for a place in a dimension; below them 32 for the checksum and 9 for the row
+_BITS, _ROW_BITS, _DIGIT = 63, 9, 9  # the last pass but one tells texts apart, the last one rows
 TOLERANCE = 0.001  # share of a shard by which a cut may miss
+WHOLE = 0.05  # the same, where that keeps a group of equal texts together
 
 
 def _find_cuts(rows: DataFrame, along: dict[int, int], goal: dict[int, float], slack: float) -> dict[int, int]:
@@ -44,7 +46,7 @@ def _find_cuts(rows: DataFrame, along: dict[int, int], goal: dict[int, float], s
                 if below[n] + size >= goal[n] or at == max(sums[n])[0]:
                     low[n] += at << shift
                     # A group of equal texts is kept whole where that costs little.
-                    loose = slack * (10 if shift <= _ROW_BITS else 1)
+                    loose = slack * (WHOLE / TOLERANCE if shift == _ROW_BITS else 1)
                     before, after = goal[n] - below[n], below[n] + size - goal[n]
                     if min(abs(before), abs(after)) <= loose or shift == 0:
                         cut[n] = low[n] + ((1 << shift) if abs(after) < abs(before) else 0)
