@@ -141,12 +141,12 @@ TRIAL_BALANCE_CUTOFF = dt.date(2024, 6, 30)
 def trial_balance_as_of(spark: SparkSession, source_dir: str, as_of: dt.date = TRIAL_BALANCE_CUTOFF) -> DataFrame:
     """Trial balance at a cut-off date."""
     m = models(spark, source_dir)
-    return audits.trial_balance_as_of(m["ledger_legs"], m.src.accounts, m.src.account_types, as_of)
+    return audits.trial_balance_as_of(m["daily_legs"], m.src.accounts, m.src.account_types, as_of)
 
 
 def daily_account_balances(spark: SparkSession, source_dir: str) -> DataFrame:
     """Running balance of every account on each day it moves."""
-    return audits.daily_account_balances(models(spark, source_dir)["ledger_legs"])
+    return audits.daily_account_balances(models(spark, source_dir)["daily_legs"])
 
 
 def account_activity_summary(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -205,7 +205,7 @@ def account_hierarchy_paths(spark: SparkSession, source_dir: str) -> DataFrame:
 def hierarchy_rollup_balances(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly movement of every account rolled up through the hierarchy."""
     m = models(spark, source_dir)
-    return hierarchy.hierarchy_rollup_balances(m["ledger_legs"], account_paths(m.src.accounts))
+    return hierarchy.hierarchy_rollup_balances(m["daily_legs"], account_paths(m.src.accounts))
 
 
 # ---------------------------------------------------------- approximate queries
@@ -433,8 +433,7 @@ def irr_per_entity(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def valuation_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     """Next month's valuation of each asset, with backtest errors."""
-    m = models(spark, source_dir)
-    return forecasting.valuation_forecast(reports.asset_monthly_gain(m["asset_values"], m["asset_cashflows"]))
+    return forecasting.valuation_forecast(estimated_valuations(spark, source_dir).where("not estimated"))
 
 
 def spending_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:

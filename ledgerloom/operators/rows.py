@@ -18,27 +18,35 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column])
     return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
-def dense_sequence(df: DataFrame, order: Sequence[Column], bucket: Column, out: str) -> DataFrame:
+RANGES, SAMPLES = 64, 16  # ranges that are numbered in parallel, and rows sampled for each
+
+
+def sampled_range(keys: DataFrame) -> Column:
+    """Which of ``RANGES`` ranges a row falls in that has the columns of ``keys``.
+
+    Ranges follow the columns' order, ascending and nulls first, and hold about as many
+    ``keys`` each: their borders come from a sample of these, drawn now.
+    """
+    sample = keys.orderBy(F.xxhash64(*keys.columns)).limit(RANGES * SAMPLES).orderBy(*keys.columns).collect()
+    borders = [F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(row, keys.schema, strict=True)]) for row in sample[SAMPLES - 1 :: SAMPLES]]
+    key = F.struct(*keys.columns)
+    return F.size(F.filter(F.array(*borders), lambda border: border < key)) if borders else F.lit(0)
+
+
+def dense_sequence(df: DataFrame, order: Sequence[Column], keys: DataFrame, out: str) -> DataFrame:
     """Number all rows 1..n in ``order`` without a single-partition sort.
 
-    ``bucket`` must be monotone in ``order`` (every row of a smaller bucket
-    sorts before every row of a larger one), e.g. a prefix of the leading sort
-    key.  Rows are numbered inside their bucket, in parallel across buckets,
-    and offset by the row counts of all smaller buckets.  The offsets table
-    has one row per bucket, so it stays small and is broadcast.
+    Rows are numbered inside ranges, in parallel, and offset by the row counts of all
+    earlier ranges, one row per range.  ``keys`` has the columns that ``order`` begins
+    with, nulls first, spread as in ``df``; it may be a cheaper table than that.  However
+    many rows share the beginning of a name, no range holds much more than its share.
     """
-    b = df.withColumn("_bucket", bucket)
-    counts = b.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "_bucket",
-        (F.sum("_n").over(Window.orderBy(F.col("_bucket").asc_nulls_first())) - F.col("_n")).alias("_offset"),
-    )
-    within = F.row_number().over(Window.partitionBy("_bucket").orderBy(*order))
-    return (
-        b.withColumn("_local", within)
-        .join(F.broadcast(offsets), b["_bucket"].eqNullSafe(offsets["_bucket"]))
-        .select(*[b[c] for c in df.columns], (F.col("_offset") + F.col("_local")).cast("bigint").alias(out))
-    )
+    ranged = df.withColumn("_range", sampled_range(keys))
+    counts = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = counts.select("_range", (F.sum("_n").over(Window.orderBy("_range")) - F.col("_n")).alias("_offset"))
+    within = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+    numbered = ranged.withColumn("_local", within).join(F.broadcast(offsets), "_range")
+    return numbered.select(*df.columns, (F.col("_offset") + F.col("_local")).cast("bigint").alias(out))
 
 
 def replicate(df: DataFrame, copies: Column, chunk: int = 4096) -> DataFrame:

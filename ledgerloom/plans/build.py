@@ -23,6 +23,7 @@ from ledgerloom.sources.warehouse import Warehouse
 # build (before the first model that reads them) in a scratch layer.
 SHARED = {
     "enriched_legs": "journal_flows",
+    "monthly_legs": "gl_monthly_periodic_snapshot",
     "asset_values": "asset_profits",
     "asset_cashflows": "asset_profits",
     "scoped_profits": "profit_consolidated_all",

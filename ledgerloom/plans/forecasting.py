@@ -1,12 +1,11 @@
 """Next-month valuation forecasts of each asset, with a rolling backtest.
 
-A month's return is its gain over the money at work (see
-``asset_monthly_gain``).  The forecast for the month after the last
-valuation is the last value grown by the mean return of up to twelve earlier
-months, plus the mean net money paid in over the same months.  The same rule
-applied to each past month, using only earlier months, gives a backtest
-error beside that of a naive forecast (last value plus nothing).  All of it
-is window functions over one row per asset and month.
+Monthly valuations move by several percent either way, so little of the next change
+can be known but its mean: what the holding gains and what is usually paid in.  One
+asset's own months say little about it.  The forecast therefore takes the mean
+relative change of all assets' earlier months and moves it towards the asset's own as
+that gathers history.  Each past month is forecast by the same rule from the months
+before it, beside a forecast of no change.
 """
 
 from __future__ import annotations
@@ -14,66 +13,47 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-LOOKBACK = 12
-MIN_HISTORY = 3
+OTHERS_WEIGH = 240  # months of its own after which an asset's mean counts as much as everyone's
+LARGEST_CHANGE = 0.2  # of a month's log value that the means count; what is above is a payment
 
 
-def valuation_forecast(gains: DataFrame) -> DataFrame:
-    """Per asset: last value, forecast for the next month and backtest errors.
+def valuation_forecast(values: DataFrame) -> DataFrame:
+    """Per asset: last value, forecast for the month after and backtest errors.
 
-    ``gains`` is the monthly gain table (entity_name, first_day_of_month,
-    opening_value, closing_value, inflow, outflow, gain, simple_return).
+    ``values`` has one row per valued month: entity_name, first_day_of_month, value.
+    Every month that follows a valued one is scored, the first ones included.  An asset
+    that was last worth nothing stays so.
     """
-    g = gains.select(
-        "entity_name",
-        "first_day_of_month",
-        F.col("opening_value").cast("double").alias("opening"),
-        F.col("closing_value").cast("double").alias("closing"),
-        (F.col("inflow") - F.col("outflow")).cast("double").alias("net_in"),
-        F.col("simple_return").alias("ret"),
-        (F.year("first_day_of_month") * 12 + F.month("first_day_of_month")).alias("_m"),
-    )
+    month = F.year("first_day_of_month") * 12 + F.month("first_day_of_month")
     by_asset = Window.partitionBy("entity_name").orderBy("_m")
-    earlier = by_asset.rangeBetween(-LOOKBACK, -1)
-    recent = by_asset.rangeBetween(-(LOOKBACK - 1), 0)
-    bt = (
-        g.withColumn("_mean_ret", F.avg("ret").over(earlier))
-        .withColumn("_mean_in", F.avg("net_in").over(earlier))
-        .withColumn("_n", F.count("ret").over(earlier))
-        .withColumn("_pred", F.col("opening") * (1 + F.col("_mean_ret")) + F.col("_mean_in"))
-        .withColumn("_naive", F.col("opening"))
-    )
-    scored = bt.where((F.col("_n") >= MIN_HISTORY) & (F.col("closing") != 0))
-    errors = scored.groupBy("entity_name").agg(
-        F.count(F.lit(1)).alias("backtest_months"),
-        F.avg(F.abs(F.col("_pred") - F.col("closing")) / F.abs(F.col("closing"))).alias("backtest_mape"),
-        F.avg(F.abs(F.col("_naive") - F.col("closing")) / F.abs(F.col("closing"))).alias("naive_mape"),
-    )
-    latest = (
-        g.withColumn("mean_return", F.avg("ret").over(recent))
-        .withColumn("mean_net_in", F.avg("net_in").over(recent))
-        .withColumn("_last", F.row_number().over(Window.partitionBy("entity_name").orderBy(F.col("_m").desc())))
-        .where(F.col("_last") == 1)
-    )
-    forecast = latest.select(
-        "entity_name",
-        F.col("first_day_of_month").alias("last_month"),
-        F.col("closing").alias("last_value"),
-        F.add_months("first_day_of_month", 1).alias("forecast_month"),
-        (F.col("closing") * (1 + F.coalesce(F.col("mean_return"), F.lit(0.0))) + F.coalesce(F.col("mean_net_in"), F.lit(0.0)))
-        .alias("forecast_value"),
-        "mean_return",
-        "mean_net_in",
-    )
-    return forecast.join(errors, "entity_name", "left").select(
-        "entity_name",
-        "last_month",
-        "last_value",
-        "forecast_month",
-        "forecast_value",
-        "mean_return",
-        "mean_net_in",
-        F.coalesce(F.col("backtest_months"), F.lit(0)).alias("backtest_months"),
-        "backtest_mape",
-        "naive_mape",
+    rows = values.select("entity_name", "first_day_of_month", F.col("value").cast("double").alias("value"), month.alias("_m"))
+    rows = rows.withColumn("_before", F.when(F.lag("_m").over(by_asset) == F.col("_m") - 1, F.lag("value").over(by_asset)))
+    change = F.when((F.col("value") > 0) & (F.col("_before") > 0), F.log(F.col("value") / F.col("_before")))
+    limited = F.greatest(F.lit(-LARGEST_CHANGE), F.least(F.lit(LARGEST_CHANGE), "_log"))
+    rows = rows.withColumn("_log", change).withColumn("_change", F.when(F.col("_log").isNotNull(), limited))
+
+    # One row per calendar month: the mean change of everyone's months up to it.
+    all_so_far = Window.orderBy("_m").rowsBetween(Window.unboundedPreceding, 0)
+    months = rows.groupBy("_m").agg(F.sum("_change").alias("_sum"), F.count("_change").alias("_n"))
+    mean = F.try_divide(F.sum("_sum").over(all_so_far), F.sum("_n").over(all_so_far))
+    everyone = months.select("_m", F.coalesce(mean, F.lit(0.0)).alias("_everyone"))
+
+    so_far = by_asset.rowsBetween(Window.unboundedPreceding, 0)
+    own, n = F.coalesce(F.sum("_change").over(so_far), F.lit(0.0)), F.count("_change").over(so_far)
+    rows = rows.join(F.broadcast(everyone), "_m").withColumn("expected_growth", F.expm1((own + OTHERS_WEIGH * F.col("_everyone")) / (n + OTHERS_WEIGH)))
+    rows = rows.withColumn("forecast_value", F.col("value") * (1 + F.col("expected_growth")))
+    rows = rows.withColumn("_forecast", F.lag("forecast_value").over(by_asset))
+
+    def error(guess: str):
+        return F.when(F.col("_before").isNotNull() & (F.col("value") != 0), F.abs(F.col(guess) / F.col("value") - 1))
+
+    return rows.groupBy("entity_name").agg(
+        F.max("first_day_of_month").alias("last_month"),
+        F.max_by("value", "_m").alias("last_value"),
+        F.add_months(F.max("first_day_of_month"), 1).alias("forecast_month"),
+        F.max_by("forecast_value", "_m").alias("forecast_value"),
+        F.max_by("expected_growth", "_m").alias("expected_growth"),
+        F.count(error("_forecast")).alias("backtest_months"),
+        F.median(error("_forecast")).alias("backtest_error"),
+        F.median(error("_before")).alias("no_change_error"),
     )

@@ -131,6 +131,33 @@ def ledger_legs(
     )
 
 
+def summed_legs(
+    ledger_entries: DataFrame,
+    transactions: DataFrame,
+    accounts: DataFrame,
+    entry_types: DataFrame,
+    account_types: DataFrame,
+    day: Column | None = None,
+    typed: bool = False,
+) -> DataFrame:
+    """Legs added up per account, entry type and transaction date, for reports that don't need single ones.
+
+    The sums are formed before the accounts join, so an account that holds a large
+    share of all legs reaches that join as a few rows.  ``day`` replaces the date,
+    by the month's end for instance.  ``typed`` leaves out accounts without a type.
+    """
+    dated = ledger_entries.join(transactions.select("transaction_id", "transaction_date"), "transaction_id")
+    date = F.col("transaction_date") if day is None else day
+    sums = dated.groupBy("account_id", "entry_type_id", date.alias("transaction_date")).agg(to_money(F.sum("amount")).alias("amount"))
+    rows = (
+        sums.join(F.broadcast(entry_types.select("entry_type_id", "entry_type_name")), "entry_type_id")
+        .join(accounts.select("account_id", "account_name", "father_account_id", "account_type_id"), "account_id")
+        .join(F.broadcast(account_types.select("account_type_id", "account_type_name")), "account_type_id", "inner" if typed else "left")
+    )
+    signed = signed_amount(F.col("amount"), F.col("entry_type_name"), F.col("account_type_name"))
+    return rows.drop("entry_type_id", "account_type_id").withColumn("signed", signed)
+
+
 # ---------------------------------------------------------------- journal flows
 
 
@@ -222,7 +249,7 @@ def account_dimension(
     order = [F.col("account_name").asc(), F.col("original_account_id").asc_nulls_last()] + [
         F.col(c).asc_nulls_first() for c in rows.columns if c not in ("account_name", "original_account_id")
     ]
-    numbered = dense_sequence(rows, order, F.substring(F.col("account_name"), 1, 2), "account_id")
+    numbered = dense_sequence(rows, order, accounts.select("account_name"), "account_id")
     return numbered.select(
         *[F.col(c) for c in DIMENSION_COLUMNS if c not in ("created_date", "created_by")],
         run_stamp(run_ts).alias("created_date"),

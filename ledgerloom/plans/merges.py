@@ -240,9 +240,9 @@ def merge_account_dimension(stored: DataFrame | None, fresh: DataFrame) -> DataF
     matched = fresh_k.join(old, "natural_key", "left")
     top = stored.select(F.max("account_id")).scalar()
     new_rows = matched.where(F.col("_old_id").isNull()).drop("_old_id")
-    numbered_new = dense_sequence(
-        new_rows, [F.col("account_name"), F.col("natural_key")], F.substring("account_name", 1, 2), "_seq"
-    ).withColumn("account_id", (F.col("_seq") + F.coalesce(top, F.lit(0))).cast("bigint")).drop("_seq")
+    names = ["account_name", "natural_key"]
+    numbered_new = dense_sequence(new_rows, [F.col(c) for c in names], fresh_k.select(names), "_seq")
+    numbered_new = numbered_new.withColumn("account_id", (F.col("_seq") + F.coalesce(top, F.lit(0))).cast("bigint")).drop("_seq")
     kept = matched.where(F.col("_old_id").isNotNull()).withColumnRenamed("_old_id", "account_id")
     gone = stored.join(fresh_k.select("natural_key"), "natural_key", "left_anti").withColumn("is_current", F.lit(False))
     cols = [*DIMENSION_COLUMNS, "natural_key"]

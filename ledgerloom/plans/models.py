@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.config import BuildConfig
+from ledgerloom.functions.calendar import month_end
 from ledgerloom.plans import fx, ledger, portfolio, reports
 from ledgerloom.sources.readers import Sources
 
@@ -84,6 +85,19 @@ class Models:
         s = self.src
         return ledger.ledger_legs(s.ledger_entries, s.transactions, s.accounts, s.entry_types, s.account_types)
 
+    def _build_daily_legs(self) -> DataFrame:
+        """Legs added up per day, for balances."""
+        s = self.src
+        return ledger.summed_legs(s.ledger_entries, s.transactions, s.accounts, s.entry_types, s.account_types)
+
+    def _monthly_legs(self, accounts: DataFrame) -> DataFrame:
+        s, month = self.src, month_end(F.col("transaction_date"))
+        return ledger.summed_legs(s.ledger_entries, s.transactions, accounts, s.entry_types, s.account_types, month, typed=True)
+
+    def _build_monthly_legs(self) -> DataFrame:
+        """Legs added up per month, for the ledger snapshots."""
+        return self._monthly_legs(self.src.accounts)
+
     # ------------------------------------------------------------------- rates
 
     def _build_gbp_ecb_exchange_rates(self) -> DataFrame:
@@ -113,17 +127,30 @@ class Models:
     def _build_gl_monthly_periodic_snapshot(self) -> DataFrame:
         s = self.src
         return ledger.gl_monthly_periodic_snapshot(
-            self["enriched_legs"], s.asset_valuations, s.asset_products, self["account_dimension"],
+            self["monthly_legs"], s.asset_valuations, s.asset_products, self["account_dimension"],
             self["euro_exchange_rates"], self.cfg.run_ts, self.cfg.negate_revenue_debits,
         )
 
-    def _build_gl_monthly_accumulating_snapshot(self) -> DataFrame:
-        s = self.src
+    def _accumulating_snapshot(self, legs: DataFrame, accounts: DataFrame) -> DataFrame:
         return ledger.gl_monthly_accumulating_snapshot(
-            self["enriched_legs"], s.accounts, s.transactions, self["account_dimension"],
+            legs, accounts, self.src.transactions, self["account_dimension"],
             self["euro_exchange_rates"], self.cfg.run_ts, self.cfg.negate_revenue_debits,
         )
 
+    def _build_gl_monthly_accumulating_snapshot(self) -> DataFrame:
+        return self._accumulating_snapshot(self["monthly_legs"], self.src.accounts)
+
+    def _balances_of(self, selected: Column) -> DataFrame:
+        """The accumulating snapshot for some accounts of the dimension at least.
+
+        Where it isn't built already, the others are left out before their months are laid out.
+        """
+        if "gl_monthly_accumulating_snapshot" in self._built:
+            return self["gl_monthly_accumulating_snapshot"]
+        names = self["account_dimension"].where(selected).select(F.upper("account_name").alias("_name")).distinct()
+        accounts = self.src.accounts.join(names, F.upper("account_name") == F.col("_name"), "left_semi")
+        return self._accumulating_snapshot(self._monthly_legs(accounts), accounts)
+
     # --------------------------------------------------------------- portfolio
 
     def _build_asset_values(self) -> DataFrame:
@@ -221,9 +248,8 @@ class Models:
         )
 
     def _build_monthly_periodic_accumulating_stock_market(self) -> DataFrame:
-        return reports.monthly_periodic_accumulating_stock_market(
-            self["gl_monthly_accumulating_snapshot"], self["account_dimension"]
-        )
+        balances = self._balances_of(F.col("account_family") == portfolio.STOCK_MARKET)
+        return reports.monthly_periodic_accumulating_stock_market(balances, self["account_dimension"])
 
     def _build_monthly_values_invested_assets_portfolio(self) -> DataFrame:
         return reports.monthly_values_invested_assets_portfolio(
@@ -241,9 +267,8 @@ class Models:
         )
 
     def _build_imaginary_cash_accounts(self) -> DataFrame:
-        return reports.imaginary_cash_accounts(
-            self["gl_monthly_accumulating_snapshot"], self["account_dimension"], self.cfg.envelope_accounts, self.cfg.iso_year
-        )
+        balances = self._balances_of(F.col("account_name").isin(list(self.cfg.envelope_accounts)))
+        return reports.imaginary_cash_accounts(balances, self["account_dimension"], self.cfg.envelope_accounts, self.cfg.iso_year)
 
     def _build_transactions_imaginary_accounts(self) -> DataFrame:
         return reports.transactions_imaginary_accounts(

@@ -50,20 +50,22 @@ def test_irr_recovers_known_rates_with_flows_and_gaps(spark):
 
 
 def test_forecast_is_exact_for_constant_growth(spark):
-    rows = []
-    for i in range(1, 20):
-        opening, closing = 1000 * 1.02 ** (i - 1), 1000 * 1.02**i
-        rows.append(("a", _month(i), opening, closing, 0.0, 0.0, closing - opening, (closing - opening) / opening))
-    gains = spark.createDataFrame(
-        rows,
-        "entity_name string, first_day_of_month date, opening_value double, closing_value double, inflow double, "
-        "outflow double, gain double, simple_return double",
-    )
-    r = forecasting.valuation_forecast(gains).first()
-    assert r.forecast_month == _month(20)
+    rows = [(name, _month(i), 1000 * 1.02**i) for name in "ab" for i in range(20)] + [("c", _month(3), 0.0), ("d", _month(5), None)]
+    rows = spark.createDataFrame(rows, "entity_name string, first_day_of_month date, value double")
+    found = {r.entity_name: r for r in forecasting.valuation_forecast(rows).collect()}
+    r = found["a"]
+    assert r.forecast_month == _month(20) and r.backtest_months == 19
     assert r.forecast_value == pytest.approx(1000 * 1.02**20, rel=1e-9)
-    assert r.backtest_mape == pytest.approx(0.0, abs=1e-9)
-    assert r.naive_mape == pytest.approx(0.02 / 1.02, rel=1e-6)
+    assert r.backtest_error == pytest.approx(0.0, abs=1e-9)
+    assert r.no_change_error == pytest.approx(0.02 / 1.02, rel=1e-6)
+    assert found["c"].forecast_value == 0 and found["d"].forecast_value is None
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_forecasts_beat_no_change(spark, sf01, odd, folder):
+    found = jobs.valuation_forecast(spark, odd if folder == "odd" else sf01)
+    ours, none = found.agg(F.median("backtest_error"), F.median("no_change_error")).first()
+    assert ours < 0.98 * none
 
 
 def test_irr_of_long_and_late_series(spark):

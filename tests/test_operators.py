@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.rows import dense_sequence, replicate
+from ledgerloom.operators.rows import dense_sequence, replicate, sampled_range
 from ledgerloom.plans import intake
 from ledgerloom.sources.readers import Sources
 
@@ -16,11 +16,19 @@ def test_dense_sequence_equals_global_row_number(spark):
     rows += [(f"Zed {i}", i) for i in range(50)] + [("Ärger", 1), (" lead", 2), ("Current Account H00001", None)]
     df = spark.createDataFrame(rows, "account_name string, original_account_id long")
     order = [F.col("account_name").asc(), F.col("original_account_id").asc_nulls_last()]
-    got = dense_sequence(df, order, F.substring("account_name", 1, 2), "n")
+    got = dense_sequence(df, order, df.select("account_name"), "n")
     want = df.withColumn("n", F.row_number().over(Window.orderBy(*order)))
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
 
 
+def test_ranges_are_even_where_names_begin_alike(spark):
+    # Made-up names: nine in ten share their first 25 letters.
+    name = F.when(F.col("id") % 10 == 0, F.xxhash64("id").cast("string")).otherwise(F.concat(F.lit("Current Account Household"), F.crc32(F.col("id").cast("string").cast("binary"))))
+    rows = spark.range(200_000).select(name.alias("name"), "id")
+    sizes = [r["count"] for r in rows.groupBy(sampled_range(rows)).count().collect()]
+    assert len(sizes) > 60 and max(sizes) < 2 * 200_000 / len(sizes)
+
+
 def test_replicate_emits_each_row_its_count(spark):
     df = spark.createDataFrame([("a", 10000), ("b", 1), ("c", 0), ("d", None)], "k string, n long")
     counts = {r.k: r.c for r in replicate(df, F.col("n")).groupBy("k").agg(F.count(F.lit(1)).alias("c")).collect()}

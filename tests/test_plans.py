@@ -47,3 +47,15 @@ def test_scans_read_only_needed_columns(spark, sf001):
 def test_lookup_joins_are_broadcast(spark, sf001):
     plan = physical(jobs.models(spark, sf001)["gl_monthly_periodic_snapshot"])
     assert plan.count("BroadcastHashJoin") >= 4
+
+
+def test_legs_are_summed_before_accounts_join(spark, sf001):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = physical(jobs.models(spark, sf001)["monthly_legs"])
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    # The plan is printed from the result down: the sums stand below the join that reads the accounts.
+    assert plan.index("SortMergeJoin") < plan.index("HashAggregate(keys=[account_id") < plan.index("ledger_entries.parquet")
+    assert plan.count("ledger_entries.parquet") == 1
