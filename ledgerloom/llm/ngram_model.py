@@ -5,8 +5,8 @@ them to parts by the first word's fingerprint; pairs whose first word is so
 common that it would fill a part go by both words.  A part's task adds the
 counts up and stores them as an array sorted by pair fingerprint in the shared
 folder; a second round does the same for what is known of single words.  Score
-tasks map these files into memory, so that all workers of a machine share one
-copy and read only what they look up.
+tasks map these files into memory, a few at a time, so that all workers of a machine
+share one copy and read only what they look up.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 from urllib.parse import urlparse
 from uuid import uuid4
 
@@ -26,6 +27,7 @@ from ledgerloom.llm import textbytes as tb
 from ledgerloom.llm.scratch import Scratch
 
 PART_BYTES = 16 << 20  # text per part of the model
+OPEN_FILES = 32  # that a score task has mapped at a time
 FLUSH_WORDS = 3_000_000  # words that a task counts before it passes the counts on
 START, END = np.uint64(tb.word_hash("\x01 start")), np.uint64(tb.word_hash("\x01 end"))  # no word holds a space
 Batches = Iterator[pa.RecordBatch]
@@ -206,19 +208,19 @@ def train_ngrams(docs: DataFrame, scratch: Scratch, text_col: str = "text") -> N
     return NgramModel(folder, parts, common, int(t["tokens"]), int(t["words"]), t["pairs"], discounts(*(t[f"pairs{k}"] for k in range(1, 5))), taken, spare)
 
 
-def _score(model: NgramModel) -> Callable[[Batches], Batches]:
-    maps: dict[str, np.ndarray] = {}
+@lru_cache(OPEN_FILES)
+def _stored(path: str, dtype: np.dtype) -> np.ndarray:
+    return np.memmap(path, dtype, "r") if os.path.exists(path) else np.zeros(0, dtype)
+
 
+def _score(model: NgramModel) -> Callable[[Batches], Batches]:
     def look_up(kind: str, dtype: np.dtype, place: np.ndarray, keys: np.ndarray) -> np.ndarray:
         """The stored rows of keys, zeros for unknown ones."""
         out = np.zeros(len(keys), dtype)
         order = np.lexsort((keys, part := _part(place, model.parts)))
         cuts = np.searchsorted(part[order], np.arange(model.parts + 1))
         for k in np.flatnonzero(np.diff(cuts)):
-            path = f"{model.folder}/{kind}-{k}"
-            if path not in maps:
-                maps[path] = np.memmap(path, dtype, "r") if os.path.exists(path) else np.zeros(0, dtype)
-            rows, asked = maps[path], order[cuts[k] : cuts[k + 1]]
+            rows, asked = _stored(f"{model.folder}/{kind}-{k}", dtype), order[cuts[k] : cuts[k + 1]]
             if len(rows):
                 at = np.minimum(np.searchsorted(rows["key"], keys[asked]), len(rows) - 1)
                 found = rows[at]
@@ -232,8 +234,8 @@ def _score(model: NgramModel) -> Callable[[Batches], Batches]:
                 _, at, which = np.unique(_pair_key(first, second), return_index=True, return_inverse=True)
                 v, w = first[at], second[at]
                 names, back = np.unique(np.concatenate((v, w)), return_inverse=True)
-                stored = look_up("words", _WORD, names, names)
-                before, after = stored[back[: len(v)]], stored[back[len(v) :]]
+                known = look_up("words", _WORD, names, names)
+                before, after = known[back[: len(v)]], known[back[len(v) :]]
                 n = look_up("pairs", _PAIR, _place(v, w, model.common), _pair_key(v, w))["n"].astype(float)
                 seen = after["before"].astype(float)
                 alone = np.maximum(seen - model.word_discounts[np.minimum(seen, 3).astype(int)], 0) / max(model.pairs, 1) + model.spare / (model.words + 1)

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import math
+import os
+import random
 import re
+import resource
 from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
-from ledgerloom.llm import ngram_model, toxicity
+from ledgerloom.llm import decontamination, ngram_model, toxicity
 from ledgerloom.llm.decontamination import find_contaminated
 from ledgerloom.llm.language_id import fit_languages, identify_language
 from ledgerloom.llm.quality_rules import apply_rules, learn_rules, text_statistics
@@ -53,6 +56,25 @@ def test_ngram_scores_match_a_plain_model(spark, prose, monkeypatch):
         assert math.isclose(r["base_score"], sum(math.log10((words[w] + 1) / (sum(words.values()) + len(words) + 1)) for w in t), rel_tol=1e-9)
 
 
+def test_scoring_maps_few_of_many_files(spark, prose, monkeypatch):
+    monkeypatch.setattr(ngram_model, "PART_BYTES", 500)
+    docs = spark.createDataFrame(list(enumerate(prose[:80])), "doc_id long, text string").coalesce(1)
+    model = ngram_model.train_ngrams(docs, Scratch(spark))
+    assert model.parts > 100
+
+    def score(batches):  # with few files allowed in the worker, as on a small machine
+        open_now = len(os.listdir("/proc/self/fd"))
+        before = resource.getrlimit(resource.RLIMIT_NOFILE)
+        resource.setrlimit(resource.RLIMIT_NOFILE, (open_now + 40, before[1]))
+        try:
+            yield from ngram_model._score(model)(batches)
+        finally:
+            resource.setrlimit(resource.RLIMIT_NOFILE, before)
+
+    columns = "id long, n_tokens bigint, n_known bigint, base_score double, score double"
+    assert docs.withColumnRenamed("doc_id", "id").mapInArrow(score, columns).where("n_known = n_tokens").count() == 80
+
+
 def test_no_training_texts(spark, tokenizers):
     none = spark.createDataFrame([], "doc_id long, text string, lang string, toxic int")
     asked = spark.createDataFrame([(1, "some words"), (2, None)], "doc_id long, text string")
@@ -131,6 +153,29 @@ def test_benchmark_items_are_found(spark, sf01):
     assert find_contaminated(asked, items.limit(0)).count() == 0
 
 
+def test_items_reworded_by_a_third_are_found_at_any_rank(spark, sf01, monkeypatch):
+    rng, found = random.Random(5), {}
+    docs, items = (spark.read.parquet(f"{sf01}/{t}.parquet") for t in ("documents", "benchmark"))
+    texts = [r["text"] for r in docs.orderBy("doc_id").limit(300).collect()]
+    planted = []
+    for r in items.orderBy("item_id").collect():
+        for share in (0.1, 0.2, 0.3, 0.35):
+            words = r["text"].split()
+            open_ = range(len(words) - 4)  # the answer stays
+            for k in rng.sample(open_, int(share * len(open_))):
+                words[k] = rng.choice(texts[rng.randrange(300)].split() or ["x"])
+            a, b = rng.choice(texts), rng.choice(texts)
+            planted.append((10**6 + len(planted), r["item_id"], f"{a[:400]} {' '.join(words)} {b[:400]}"))
+    asked = docs.select("doc_id", "text").unionByName(spark.createDataFrame([(k, t) for k, _, t in planted], "doc_id long, text string"))
+    for rank, rounds in ((decontamination.RANK, decontamination.ROUNDS), (160, 1)):
+        monkeypatch.setattr(decontamination, "RANK", rank)
+        monkeypatch.setattr(decontamination, "ROUNDS", rounds)
+        pairs = {(r["doc_id"], r["item_id"]) for r in find_contaminated(asked, items).collect()}
+        found[rank] = sum((k, item) in pairs for k, item, _ in planted)
+    # More directions and another power iteration find no more.
+    assert min(found.values()) >= 0.98 * len(planted) and found[decontamination.RANK] >= found[160] - 1
+
+
 def test_items_that_many_documents_hold_are_found(spark, sf01):
     docs, items = (spark.read.parquet(f"{sf01}/{t}.parquet") for t in ("documents", "benchmark"))
     texts = {r["doc_id"]: r["text"].split(" ") for r in docs.collect()}

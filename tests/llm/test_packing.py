@@ -48,3 +48,15 @@ def test_shards_are_even_and_numbered(spark, scratch):
     assert len(found) == 7 and sum(r["n"] for r in found) == len(rows)
     assert all(abs(r["size"] * 7 / total - 1) < 0.05 and r["last"] + 1 == r["n"] == r["slots"] for r in found)
     assert shard_documents(docs.limit(0), type(scratch)(spark), {"kind": F.col("shard")}, shards=3).count() == 0
+
+
+def test_equal_texts_share_a_shard(spark, scratch):
+    rows = [(k, f"{k} " + "x" * (k % 700)) for k in range(12_000)]
+    copies = {f"copy {n} " + "y" * (40 * n): n for n in range(1, 60)}  # groups of up to a tenth of a shard
+    rows += [(10**6 + k, text) for text, n in copies.items() for k in range(n)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    out = shard_documents(docs, scratch, {"length": F.octet_length("text"), "words": F.size(F.split("text", " "))}, shards=24)
+    shard = sum(len(t) + 8 for _, t in rows) / 24
+    groups = out.groupBy("text_crc32").agg(F.sum("size").alias("size"), F.count_distinct("shard").alias("shards")).collect()
+    assert all(g["shards"] == 1 for g in groups if g["size"] < 0.1 * shard)
+    assert all(abs(r["size"] / shard - 1) < 0.1 for r in out.groupBy("shard").agg(F.sum("size").alias("size")).collect())
