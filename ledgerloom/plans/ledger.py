@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.calendar import month_end
@@ -164,35 +164,30 @@ def summed_legs(
 def journal_flows(legs: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """From-to flows: each origin leg paired with every other-named leg.
 
-    A transaction with a ``Revenue`` leg originates at its revenue legs,
-    any other at its ``Credit`` legs.  Revenue transactions are the distinct
-    ids of revenue legs (a shuffle of those ids only, reduced map-side),
-    joined back rather than flagged by a window, so a transaction holding a
-    large share of all legs never pins one task and its join can be split by
-    adaptive execution; the pairing is one self-join on ``transaction_id``.  ``carry`` names origin-leg columns to
-    keep in front of the flow columns.
+    A transaction with a ``Revenue`` leg originates at its revenue legs, any other at
+    its ``Credit`` legs.  ``carry`` names origin-leg columns to keep in front of the flow
+    columns.
+
+    Both sides of the pairing read the legs whole, as one struct that a window makes.
+    They then need the same columns of the same shuffle, so Spark reads and shuffles the
+    legs once for both.
     """
-    is_rev_leg = F.coalesce(F.col("account_type_name") == "Revenue", F.lit(False))
-    revenue_tx = legs.where(is_rev_leg).select(F.col("transaction_id").alias("_rev_id")).distinct()
-    flagged = legs.join(revenue_tx, F.col("transaction_id") == F.col("_rev_id"), "left").withColumn(
-        "_origin",
-        F.when(F.col("_rev_id").isNotNull(), is_rev_leg).otherwise(
-            F.coalesce(F.col("entry_type_name") == "Credit", F.lit(False))
-        ),
-    )
-    o = flagged.where("_origin").alias("o")
-    d = legs.alias("d")
-    return o.join(
-        d, (F.col("o.transaction_id") == F.col("d.transaction_id")) & (F.col("o.account_name") != F.col("d.account_name"))
-    ).select(
-        *[F.col(f"o.{c}").alias(c) for c in carry],
-        F.col("o.transaction_date").alias("transaction_date"),
-        F.col("o.transaction_description").alias("transaction_description"),
-        F.col("o.account_name").alias("from_account_name"),
-        F.col("d.account_name").alias("to_account_name"),
-        F.col("o.account_type_name").alias("from_account_type_name"),
-        F.col("d.account_type_name").alias("to_account_type_name"),
-        F.col("o.amount").alias("amount"),
+    tx = Window.partitionBy("transaction_id")
+    this_row = tx.orderBy("transaction_id").rowsBetween(Window.currentRow, Window.currentRow)
+    is_revenue = F.coalesce(F.col("account_type_name") == "Revenue", F.lit(False))
+    whole = legs.select("transaction_id", F.first(F.struct(*legs.columns)).over(this_row).alias("leg"), F.max(is_revenue).over(tx).alias("_revenue"))
+    is_origin = F.when(F.col("_revenue"), F.col("leg.account_type_name") == "Revenue").otherwise(F.col("leg.entry_type_name") == "Credit")
+    o, d = whole.where(is_origin).alias("o"), whole.select("transaction_id", "leg").alias("d")
+    paired = (F.col("o.transaction_id") == F.col("d.transaction_id")) & (F.col("o.leg.account_name") != F.col("d.leg.account_name"))
+    return o.join(d, paired).select(
+        *[F.col(f"o.leg.{c}").alias(c) for c in carry],
+        F.col("o.leg.transaction_date").alias("transaction_date"),
+        F.col("o.leg.transaction_description").alias("transaction_description"),
+        F.col("o.leg.account_name").alias("from_account_name"),
+        F.col("d.leg.account_name").alias("to_account_name"),
+        F.col("o.leg.account_type_name").alias("from_account_type_name"),
+        F.col("d.leg.account_type_name").alias("to_account_type_name"),
+        F.col("o.leg.amount").alias("amount"),
     )
 
 

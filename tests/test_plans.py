@@ -59,3 +59,17 @@ def test_legs_are_summed_before_accounts_join(spark, sf001):
     # The plan is printed from the result down: the sums stand below the join that reads the accounts.
     assert plan.index("SortMergeJoin") < plan.index("HashAggregate(keys=[account_id") < plan.index("ledger_entries.parquet")
     assert plan.count("ledger_entries.parquet") == 1
+
+
+@pytest.mark.parametrize("broadcast", ["-1", "10485760"])
+def test_legs_are_read_once_for_both_sides_of_a_flow(spark, sf001, broadcast):
+    changed = {"spark.sql.autoBroadcastJoinThreshold": broadcast, "spark.sql.adaptive.enabled": "false"}  # adaptive plans show reuse only once run
+    before = {k: spark.conf.get(k) for k in changed}
+    try:
+        for k, v in changed.items():
+            spark.conf.set(k, v)
+        plan = physical(jobs.models(spark, sf001)["journal_flows"])
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert plan.count("ledger_entries.parquet") == 1 and "ReusedExchange" in plan
