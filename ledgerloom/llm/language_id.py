@@ -23,48 +23,76 @@ from ledgerloom.llm import textbytes as tb
 from ledgerloom.llm.scratch import Scratch
 
 UNKNOWN = "und"
-LONGEST_PIECE = 8  # bytes, so that a piece fits one 64-bit key
-LONGEST_WORD = 48  # bytes; a longer word is scored in runs of so many
+LONGEST_WORD = 48  # bytes; a longer word is learned and scored in runs of so many
 SAMPLE_ROWS = 6000  # labelled texts per language to fit on
 ROUNDS = 3
 _SCALE = 16.0  # per byte, keeps long words' probabilities in range
 _NOT_LETTER = ~tb.IS_LETTER
+_BASE = np.uint64(0x9E3779B97F4A7C15)  # of the polynomial that gives each piece its key
 
 
-def read_pieces(path: str) -> np.ndarray:
-    """The vocabulary's pieces of up to ``LONGEST_PIECE`` bytes and all single bytes, as sorted keys."""
+@dataclass
+class Pieces:
+    keys: np.ndarray  # sorted 64-bit fingerprints
+    longest: int  # bytes
+
+
+def read_pieces(path: str) -> Pieces:
+    """The vocabulary's pieces that words can hold, in lower case, and all single bytes.
+
+    Words are letters led by a space, so pieces with other characters never
+    match and are left out.
+    """
     with open(path, "rb") as file:
-        found = {base64.b64decode(line.split()[0]) for line in file if line.strip()}
-    found = {p for p in found if len(p) <= LONGEST_PIECE} | {bytes([b]) for b in range(256)}
-    return np.sort(np.array([int.from_bytes(p.ljust(8, b"\0"), "big") ^ len(p) for p in found if b"\0" not in p or len(p) == 1], np.uint64))
+        found = {base64.b64decode(line.split()[0]).lower() for line in file if line.strip()}
+    found = {p for p in found if p.removeprefix(b" ") and tb.IS_LETTER[list(p.removeprefix(b" "))].all()}
+    found |= {bytes([b]) for b in range(256)}
+    keys = []
+    for piece in found:
+        key = 0
+        for byte in piece:
+            key = (key * int(_BASE) + byte + 1) % 2**64
+        keys.append(key)
+    return Pieces(np.unique(np.array(keys, np.uint64)), max(map(len, found)))
+
+
+def _runs(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Words as runs of at most ``LONGEST_WORD`` bytes: each run's word, start and end."""
+    runs = -(-(ends - starts) // LONGEST_WORD)
+    word = np.repeat(np.arange(len(starts)), runs)
+    begin = starts[word] + LONGEST_WORD * (np.arange(len(word)) - np.repeat(np.cumsum(runs) - runs, runs))
+    return word, begin, np.minimum(begin + LONGEST_WORD, ends[word])
 
 
 class Lattice:
     """All pieces inside given words, longest word first, each word led by a space."""
 
-    def __init__(self, keys: np.ndarray, data: np.ndarray, starts: np.ndarray, ends: np.ndarray):
+    def __init__(self, known: Pieces, data: np.ndarray, starts: np.ndarray, ends: np.ndarray):
         self.sizes = ends - starts + 1
         self.order = np.argsort(-self.sizes, kind="stable")
         self.sizes = self.sizes[self.order]
         width = int(self.sizes[0]) if len(starts) else 0
-        cells = np.zeros((len(starts), width + LONGEST_PIECE), np.uint8)
-        cells[:, 0] = 32
+        cells = np.zeros((len(starts), width), np.uint8)
+        cells[:, :1] = 32
         row = np.repeat(np.arange(len(starts)), self.sizes - 1)
         column = np.arange(len(row)) - np.repeat(np.cumsum(self.sizes - 1) - self.sizes + 1, self.sizes - 1)
         cells[row, column + 1] = tb.LOWER[data[starts[self.order][row] + column]]
-        self._keys, self._cells, self.width = keys, cells, width
+        self._keys, self.longest, self.width = known.keys, known.longest, width
+        self._rows = len(starts) - np.searchsorted(self.sizes[::-1], np.arange(width + 2))
+        self._sums = [np.zeros(len(starts), np.uint64)]  # per place, the polynomial of all bytes before it
+        for place in range(width):
+            n = self.rows(place + 1)
+            self._sums.append(self._sums[place][:n] * _BASE + cells[:n, place] + np.uint64(1))
+        self._powers = np.cumprod(np.append(np.uint64(1), np.full(known.longest, _BASE)))
 
     def rows(self, end: int) -> int:
         """How many words have at least ``end`` bytes."""
-        return int(np.searchsorted(-self.sizes, -end, "right"))
+        return int(self._rows[end])
 
     def pieces(self, start: int, size: int) -> np.ndarray:
         """The index of each word's piece at these bytes; the number of pieces where there is none."""
         n = self.rows(start + size)
-        key = np.zeros(n, np.uint64)
-        for k in range(size):
-            key |= self._cells[:n, start + k].astype(np.uint64) << np.uint64(56 - 8 * k)
-        key ^= np.uint64(size)
+        key = self._sums[start + size][:n] - self._sums[start][:n] * self._powers[size]
         at = np.minimum(np.searchsorted(self._keys, key), len(self._keys) - 1)
         return np.where(self._keys[at] == key, at, len(self._keys))
 
@@ -78,10 +106,8 @@ def _log_likelihoods(lattice: Lattice, chances: np.ndarray) -> np.ndarray:
         here = ahead.pop(start)
         done = slice(lattice.rows(start + 1), lattice.rows(start))
         out[done] = here[done]
-        for size in range(1, min(LONGEST_PIECE, lattice.width - start) + 1):
+        for size in range(1, min(lattice.longest, lattice.width - start) + 1):
             ids = lattice.pieces(start, size)
-            if not len(ids):
-                break
             into = ahead.setdefault(start + size, np.zeros((lattice.rows(start + size), languages)))
             into += here[: len(ids)] * chances[ids] * _SCALE**size
     if n:
@@ -95,7 +121,7 @@ def _log_likelihoods(lattice: Lattice, chances: np.ndarray) -> np.ndarray:
 def _expected_counts(lattice: Lattice, chances: np.ndarray, times: np.ndarray) -> np.ndarray:
     """How often each piece is expected over all segmentations; ``chances`` for one language, words seen ``times``."""
     n, width = len(lattice.sizes), lattice.width
-    ids = {(i, k): lattice.pieces(i, k) for i in range(width) for k in range(1, min(LONGEST_PIECE, width - i) + 1)}
+    ids = {(i, k): lattice.pieces(i, k) for i in range(width) for k in range(1, min(lattice.longest, width - i) + 1)}
     before, after = np.zeros((width + 1, n)), np.zeros((width + 1, n))
     before[0] = 1
     after[lattice.sizes, np.arange(n)] = 1
@@ -114,7 +140,7 @@ def _expected_counts(lattice: Lattice, chances: np.ndarray, times: np.ndarray) -
 @dataclass
 class LanguageModel:
     languages: list[str]
-    keys: np.ndarray
+    pieces: Pieces
     chances: np.ndarray  # piece by language, and a last row of zeros
     prior: np.ndarray
 
@@ -126,10 +152,12 @@ def _sum_expected(model: LanguageModel) -> Callable[[Iterator[pa.RecordBatch]],
             lang, n = np.array(batch["lang"].to_pylist()), batch["n"].to_numpy()
             for k, name in enumerate(model.languages):
                 of = np.flatnonzero(lang == name)
-                for first in range(0, len(of), 4000):
-                    rows = of[first : first + 4000]
-                    data, offsets = tb.buffers(batch["word"].take(pa.array(rows)))
-                    total[:, k] += _expected_counts(Lattice(model.keys, data, offsets[:-1], offsets[1:]), model.chances[:, k], n[rows])
+                data, offsets = tb.buffers(batch["word"].take(pa.array(of)))
+                word, begin, end = _runs(offsets[:-1], offsets[1:])
+                by_size = np.argsort(end - begin, kind="stable")  # words of like sizes share a lattice
+                for first in range(0, len(by_size), 4000):
+                    rows = by_size[first : first + 4000]
+                    total[:, k] += _expected_counts(Lattice(model.pieces, data, begin[rows], end[rows]), model.chances[:, k], n[of[word[rows]]])
         piece, k = np.nonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(piece), pa.array(k), pa.array(total[piece, k])], ["piece", "k", "n"])
 
@@ -144,15 +172,15 @@ def fit_languages(labelled: DataFrame, scratch: Scratch, vocabulary: str, id_col
     """
     known = labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).dropna(subset=["text", "lang"])
     counts = {r["lang"]: r["n"] for r in known.groupBy("lang").agg(F.count("*").alias("n")).collect()}
-    languages, keys = sorted(counts), read_pieces(vocabulary)
-    chances = np.vstack([np.full((len(keys), len(languages)), 1 / len(keys)), np.zeros((1, len(languages)))])
+    languages, pieces = sorted(counts), read_pieces(vocabulary)
+    chances = np.vstack([np.full((len(pieces.keys), len(languages)), 1 / len(pieces.keys)), np.zeros((1, len(languages)))])
     prior = np.array([counts[x] for x in languages], float) / max(1, sum(counts.values()))
-    model = LanguageModel(languages, keys, chances, prior)
+    model = LanguageModel(languages, pieces, chances, prior)
     if not languages:
         return model
     draw = F.expr("pmod(xxhash64(id, 17), 1000000)")
     share = F.create_map(*(F.lit(x) for name, n in counts.items() for x in (name, min(1.0, SAMPLE_ROWS / n) * 1e6)))
-    letters = F.explode(F.regexp_extract_all("text", F.lit(f"([A-Za-z\\x{{80}}-\\x{{10FFFF}}]{{1,{LONGEST_WORD // 4}}})")))
+    letters = F.explode(F.regexp_extract_all("text", F.lit(r"([A-Za-z\x{80}-\x{10FFFF}]+)")))
     words = known.where(draw < share[F.col("lang")]).select("lang", letters.alias("word")).groupBy("lang", "word").agg(F.count("*").alias("n"))
     words = scratch.write(words, "words")
     for _ in range(ROUNDS):
@@ -182,13 +210,9 @@ def _identify(model: LanguageModel) -> Callable[[Iterator[pa.RecordBatch]], Iter
                 score = np.tile(np.log(np.maximum(model.prior, 1e-300)), (n, 1))
                 if len(found.starts) and model.languages:
                     _, first, which = np.unique(found.hashes, return_index=True, return_inverse=True)
-                    starts, sizes = found.starts[first], found.ends[first] - found.starts[first]
-                    runs = -(-sizes // LONGEST_WORD)
-                    word = np.repeat(np.arange(len(starts)), runs)
-                    begin = starts[word] + LONGEST_WORD * (np.arange(len(word)) - np.repeat(np.cumsum(runs) - runs, runs))
-                    end = np.minimum(begin + LONGEST_WORD, (starts + sizes)[word])
-                    logs = _log_likelihoods(Lattice(model.keys, part.data, begin, end), model.chances)
-                    logs = np.add.reduceat(logs, np.cumsum(runs) - runs)[which]
+                    word, begin, end = _runs(found.starts[first], found.ends[first])
+                    logs = _log_likelihoods(Lattice(model.pieces, part.data, begin, end), model.chances)
+                    logs = np.add.reduceat(logs, np.searchsorted(word, np.arange(len(first))))[which]
                     sums = np.vstack([np.zeros(logs.shape[1]), np.cumsum(logs, axis=0)])
                     score += sums[found.bounds[1:]] - sums[found.bounds[:-1]]
                 if model.languages:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import math
 import os
 import random
@@ -9,11 +10,12 @@ import re
 import resource
 from collections import Counter, defaultdict
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from ledgerloom.llm import decontamination, ngram_model, toxicity
 from ledgerloom.llm.decontamination import find_contaminated
-from ledgerloom.llm.language_id import fit_languages, identify_language
+from ledgerloom.llm.language_id import Lattice, _log_likelihoods, fit_languages, identify_language, read_pieces
 from ledgerloom.llm.quality_rules import apply_rules, learn_rules, text_statistics
 from ledgerloom.llm.scratch import Scratch
 from ledgerloom.llm.toxicity import fit_toxicity, score_toxicity
@@ -84,6 +86,23 @@ def test_no_training_texts(spark, tokenizers):
     assert all(r["score"] < 0.5 for r in score_toxicity(asked, fit_toxicity(none, none)).collect())
 
 
+def test_word_probability_sums_every_segmentation(tmp_path):
+    listed = [b" internationally", b"Inter", b"nation", b"ally", b" in", b"ional", b"x1", b"!"]
+    file = tmp_path / "pieces"
+    file.write_text("".join(f"{base64.b64encode(p).decode()} {k}\n" for k, p in enumerate(listed)))
+    pieces, text = read_pieces(str(file)), b"Internationallyin"
+    assert pieces.longest == 16 and len(pieces.keys) == 256 + 6  # two can't be part of a word
+    chances = np.vstack([np.random.default_rng(5).random((len(pieces.keys), 2)) / 50, np.zeros((1, 2))])
+    words = Lattice(pieces, np.frombuffer(text, np.uint8), np.array([15, 0]), np.array([17, 15]))
+    assert words.pieces(0, 16)[0] < len(pieces.keys) and words.pieces(1, 5)[0] < len(pieces.keys)
+
+    def total(start: int) -> np.ndarray:
+        ends = range(start + 1, 17)
+        return sum(chances[words.pieces(start, end - start)[0]] * total(end) for end in ends) if start < 16 else np.ones(2)
+
+    assert np.allclose(_log_likelihoods(words, chances)[1], np.log(total(0)))
+
+
 def test_languages_of_held_out_texts(spark, sf01, tokenizers):
     docs = spark.read.parquet(f"{sf01}/documents.parquet")
     model = fit_languages(docs.where("doc_id % 3 != 1"), Scratch(spark), f"{tokenizers}/byte_bpe_multi_50k.tiktoken")
