@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
+import subprocess
+import sys
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +16,7 @@ from ledgerloom.operators.quality import Check, run_checks
 from ledgerloom.plans import build
 from ledgerloom.plans.models import PUBLISHED
 from ledgerloom.plans.reference_sql import reference_sql
+from ledgerloom.sources.schemas import SCHEMAS
 from ledgerloom.sources.warehouse import Warehouse
 from tests.compare import duck
 
@@ -107,6 +111,24 @@ def test_daily_charts_change_the_models_of_accounts(spark, odd):
     assert rows["account_dimension"].rows_added > 0 and rows["gbp_ecb_exchange_rates"].rows_added == 0
 
 
+def test_accounts_may_be_the_first_table_that_a_session_reads(spark, tmp_path):
+    # Made-up chart: a root account and 40 below it.
+    accounts = "account_id long, account_name string, account_type_id long, father_account_id long, is_physical boolean, is_archived boolean"
+    spark.createDataFrame([(i, f"Account {i:02d}", 1, 1 if i > 1 else None, True, False) for i in range(1, 42)], accounts).write.parquet(f"{tmp_path}/accounts")
+    spark.createDataFrame([(1, "Asset")], "account_type_id long, account_type_name string").write.parquet(f"{tmp_path}/types")
+    spark.createDataFrame([], SCHEMAS["asset_products"]).write.parquet(f"{tmp_path}/products")
+    program = """
+import datetime, sys
+from ledgerloom.plans.ledger import account_dimension
+from ledgerloom.session import get_session
+spark = get_session("local[2]")
+tables = [spark.read.parquet(f"{sys.argv[1]}/{name}") for name in ("accounts", "types", "products")]
+print(*[r.account_name for r in account_dimension(*tables, datetime.datetime(2026, 1, 2)).orderBy("account_id").collect()], sep=",")
+"""
+    ran = subprocess.run([sys.executable, "-c", program, str(tmp_path)], capture_output=True, text=True, timeout=600, env=os.environ | {"PYTHONPATH": os.pathsep.join(sys.path)})
+    assert ran.stdout.strip() == ",".join(f"Account {i:02d}" for i in range(2, 42)), ran.stderr[-2000:]
+
+
 def test_quality_suite_lists_every_declared_test(spark, sf001):
     rows = jobs.quality_suite(spark, sf001, RUN).collect()
     assert len(rows) == 106
