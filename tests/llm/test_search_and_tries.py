@@ -88,7 +88,7 @@ def test_vector_groups_match_all_pairs(spark, scratch, monkeypatch):
         assert Counter((r["vec_id"], r["n_links"], r["component_id"], r["kept"]) for r in got) == groups_of(named)
 
 
-def test_most_linked_vectors_meet_in_many_cells(spark, scratch, monkeypatch):
+def test_all_linked_vectors_meet_in_many_cells(spark, scratch, monkeypatch):
     rng = np.random.default_rng(6)
     first = rng.standard_normal((3000, 64))
     first /= np.linalg.norm(first, axis=1, keepdims=True)
@@ -97,9 +97,10 @@ def test_most_linked_vectors_meet_in_many_cells(spark, scratch, monkeypatch):
     second = 0.905 * first + math.sqrt(1 - 0.905**2) * side / np.linalg.norm(side, axis=1, keepdims=True)  # barely linked
     table = spark.createDataFrame([(k, v) for k, v in enumerate([*first.tolist(), *second.tolist()])], "vec_id long, embedding array<double>")
     monkeypatch.setattr(similar_vectors, "CELL", 24)  # 250 cells
+    monkeypatch.setattr(similar_vectors, "BLOCK_BYTES", 1 << 20, raising=False)  # 3 blocks
     got = similar_vectors.similar_vectors(table, scratch).collect()
     links = [r["n_links"] for r in got]
-    assert max(links) == 1 and sum(links) >= 0.95 * 6000
+    assert links == [1] * 6000
     assert all(r["component_id"] in (r["vec_id"], r["vec_id"] - 3000) for r in got)
 
 
