@@ -73,6 +73,12 @@ def test_published_models_come_from_one_build(spark, sf001, odd, tmp_path):
     assert all(r.column_names for r in build.catalog(other, first).collect())
 
 
+def test_later_models_read_stored_rows(spark, sf001, tmp_path):
+    models = jobs.models(spark, sf001, RUN)
+    build.build_all(models, Warehouse.of(spark, str(tmp_path)))
+    assert all(str(tmp_path) in file for name in PUBLISHED for file in models[name].inputFiles())
+
+
 def test_old_builds_go_and_newer_ones_stay(spark, tmp_path):
     def folders(name):
         return {p.name for p in (tmp_path / "layer" / name).iterdir()}
