@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.calendar import month_end
 from ledgerloom.functions.money import to_money
-from ledgerloom.operators.rows import dense_sequence
+from ledgerloom.operators.rows import dealt_out, dense_sequence
 from ledgerloom.operators.series import month_spine, running_total
 from ledgerloom.plans import fx
 from ledgerloom.plans.ledger import (
@@ -89,7 +89,7 @@ class SnapshotStore:
     """The accumulating ledger snapshot with its native running balances."""
 
     def __init__(self, warehouse: Warehouse, layer: str, name: str = "gl_monthly_accumulating_snapshot"):
-        self.movements = KeyedTable(warehouse, layer, f"{name}__movements", ("batch", "account_name", "date"))
+        self.movements = KeyedTable(warehouse, layer, f"{name}__movements", ("account_name", "date", "batch"))
         self.balances = KeyedTable(warehouse, layer, f"{name}__balances", ("account_name", "date"))
         self.snapshot = KeyedTable(warehouse, layer, name, ("_name", "date"))
 
@@ -122,7 +122,9 @@ class SnapshotStore:
         old_hi = stored.select(F.max("date")).scalar()
 
         # Affected names: their whole series over the (possibly wider) range.
-        affected = every.where(F.col("batch") == batch).select("account_name").distinct()
+        # Names are dealt out for the months that each of them stands for.
+        size = stored.count()
+        affected = dealt_out(every.where(F.col("batch") == batch).select("account_name"), size, "account_name").distinct()
         grid = affected.select("account_name", month_spine(lo, hi, "_m")).select(
             "account_name", month_end(F.col("_m")).alias("date")
         )
@@ -144,7 +146,7 @@ class SnapshotStore:
             .where(F.col("_r") == 1)
             .select("account_name", F.col("balance").alias("_closing"))
         )
-        widened = closing.select("account_name", "_closing", month_spine(lo, hi, "_m")).select(
+        widened = dealt_out(closing, size, "account_name").select("account_name", "_closing", month_spine(lo, hi, "_m")).select(
             "account_name", month_end(F.col("_m")).alias("date"), "_closing"
         ).where((F.col("date") < old_lo) | (F.col("date") > old_hi))
         extended = widened.select(
@@ -152,8 +154,10 @@ class SnapshotStore:
             "date",
             F.when(F.col("date") > old_hi, F.col("_closing")).otherwise(F.lit(0)).cast("decimal(18,2)").alias("balance"),
         )
+        # Stored balances take little room in files, so Spark would broadcast more of them than a task can hold.
+        before = stored.hint("merge")
         changed = self.balances.stage(
-            _changed(recomputed.unionByName(extended), stored, ["account_name", "date", "balance"]), "changed"
+            _changed(recomputed.unionByName(extended), before, ["account_name", "date", "balance"]), "changed"
         )
         if changed.isEmpty():
             return

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import re
+from uuid import uuid4
 
 import pytest
 
 from ledgerloom import jobs
+from ledgerloom.config import BuildConfig
 from ledgerloom.operators import rows
+from ledgerloom.plans.merges import SnapshotStore
 from ledgerloom.plans.reference_sql import reference_sql
 from ledgerloom.sources.readers import Sources
 from ledgerloom.sources.warehouse import Warehouse
@@ -36,3 +39,16 @@ def test_large_batches_of_a_stream_give_the_same_flows(spark, sf001, monkeypatch
     spec = ls.StreamSpec(sf001, "ledger_entries*.parquet", Warehouse.of(spark, str(tmp_path)), "large_batches")
     flows = ls.run_journal_flows(spark, spec, Sources.read(spark, sf001))
     assert_same_rows(flows, duck(sf001), reference_sql("stream_journal_flows"))
+
+
+
+def test_stored_movements_are_spread_over_files(spark, sf001):
+    m, cfg = jobs.models(spark, sf001), BuildConfig()
+    store = SnapshotStore(Warehouse.of(spark), f"spread_{uuid4().hex[:8]}")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        store.build(m["enriched_legs"], m.src.accounts, m.src.transactions, m["account_dimension"], m["euro_exchange_rates"], cfg.run_ts)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    stored = store.movements.read()
+    assert len(stored.inputFiles()) > 4 and stored.groupBy("account_name", "date", "batch").count().where("count > 1").isEmpty()
