@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.calendar import month_end, month_start
 from ledgerloom.functions.ledger import is_credit, is_debit
 from ledgerloom.functions.money import times_rate, to_money
+from ledgerloom.operators.rows import dealt_out
 from ledgerloom.operators.series import running_total
 from ledgerloom.plans.ledger import monthly_movements_by_name, running_balances_by_name
 
@@ -156,24 +157,25 @@ def recurring_payments(
     def month_number(day: Column) -> Column:
         return F.year(day) * 12 + F.month(day)
 
-    kind = F.col("entry_type_name")
+    kind, rows = F.col("entry_type_name"), entries.count() + transactions.count()
+    dated = ["transaction_id", "transaction_date"]
     sides = (
-        entries.join(transactions.select("transaction_id", "transaction_date"), "transaction_id")
+        dealt_out(entries, rows, "transaction_id")
+        .join(dealt_out(transactions.select(*dated), rows, "transaction_id"), "transaction_id")
         .join(F.broadcast(entry_types), "entry_type_id")
-        .groupBy("transaction_id", "transaction_date", "account_id")
+        .groupBy(*dated, "account_id")
         .agg(
             F.bool_or(is_credit(kind)).alias("_pays"),
             F.bool_or(is_debit(kind)).alias("_receives"),
             _sum(F.when(is_debit(kind), F.col("amount"))).alias("amount"),
         )
     )
-    payer = sides.where("_pays").select("transaction_id", "transaction_date", F.col("account_id").alias("from_account_id"))
-    receiver = sides.where("_receives").select(
-        "transaction_id", "transaction_date", F.col("account_id").alias("to_account_id"), "amount"
-    )
+    payer = sides.where("_pays").select(*dated, F.col("account_id").alias("from_account_id"))
+    receiver = sides.where("_receives").select(*dated, F.col("account_id").alias("to_account_id"), "amount")
     pair = ["from_account_id", "to_account_id"]
     single = (
-        payer.join(receiver, ["transaction_id", "transaction_date"])
+        dealt_out(payer, rows, *dated)
+        .join(dealt_out(receiver, rows, *dated), dated)
         .where(F.col("from_account_id") != F.col("to_account_id"))
         .groupBy(*pair, month_number(F.col("transaction_date")).alias("_month"))
         .agg(F.count(F.lit(1)).alias("_n"), F.max("transaction_date").alias("_date"), F.max("amount").alias("amount"))
