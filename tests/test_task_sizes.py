@@ -23,7 +23,7 @@ def planned(spark, sf_dir: str, name: str):
     return jobs.models(spark, sf_dir)[name] if name == "journal_flows" else getattr(jobs, name)(spark, sf_dir)
 
 
-@pytest.mark.parametrize("name", ["recurring_payments", "journal_flows"])
+@pytest.mark.parametrize("name", ["account_activity_summary", "recurring_payments", "journal_flows"])
 def test_legs_are_dealt_out_by_their_number(spark, sf001, monkeypatch, name):
     monkeypatch.setattr(rows, "TASK_ROWS", 100)
     legs = Sources.read(spark, sf001).ledger_entries.count()
