@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from pathlib import Path
 from uuid import uuid4
 
 import pytest
@@ -23,7 +24,7 @@ def planned(spark, sf_dir: str, name: str):
     return jobs.models(spark, sf_dir)[name] if name == "journal_flows" else getattr(jobs, name)(spark, sf_dir)
 
 
-@pytest.mark.parametrize("name", ["account_activity_summary", "recurring_payments", "journal_flows"])
+@pytest.mark.parametrize("name", ["account_activity_summary", "recurring_payments", "journal_flows", "unbalanced_transactions"])
 def test_legs_are_dealt_out_by_their_number(spark, sf001, monkeypatch, name):
     monkeypatch.setattr(rows, "TASK_ROWS", 100)
     legs = Sources.read(spark, sf001).ledger_entries.count()
@@ -41,6 +42,13 @@ def test_large_batches_of_a_stream_give_the_same_flows(spark, sf001, monkeypatch
     assert_same_rows(flows, duck(sf001), reference_sql("stream_journal_flows"))
 
 
+def test_alerts_keep_no_totals_in_memory(spark, sf001, tmp_path):
+    spec = ls.StreamSpec(sf001, "ledger_entries*.parquet", Warehouse.of(spark, str(tmp_path)), "alerts")
+    alerts = ls.run_unbalanced_alerts(spark, spec, Sources.read(spark, sf001))
+    assert_same_rows(alerts, duck(sf001), reference_sql("stream_unbalanced_alerts"))
+    checkpoint = Path(spec.checkpoint.removeprefix("file:"))
+    assert (checkpoint / "commits").exists() and not (checkpoint / "state").exists()
+
 
 def test_stored_movements_are_spread_over_files(spark, sf001):
     m, cfg = jobs.models(spark, sf001), BuildConfig()
