@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import random
 import re
+import time
 from collections import Counter, defaultdict
 
+from pyspark.sql import functions as F
+
 from ledgerloom.llm.near_duplicates import near_duplicates
 from ledgerloom.llm.repeated_lines import remove_repeated_lines
 from ledgerloom.llm.repeated_spans import remove_repeated_spans
@@ -81,6 +84,19 @@ def test_repeated_spans_match_counting_every_string(spark, scratch):
     assert got == dict(enumerate(want))
 
 
+def test_stored_tables_leave_no_shuffle_files(spark, scratch):
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    shuffled = lambda: set(re.findall(r"shuffle_\d+_\d+_\d+\.data", disk.getAllFiles().mkString(" ")))
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before, was = shuffled(), spark.conf.get(setting)
+    stored = scratch.write(spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count(), "counts")
+    until = time.monotonic() + 10  # Spark deletes them in the background
+    while shuffled() - before and time.monotonic() < until:
+        time.sleep(0.1)
+    assert not shuffled() - before
+    assert stored.count() == 7 and spark.conf.get(setting) == was
+
+
 def test_repeated_lines_go_but_for_the_first(spark, scratch):
     shared = "\n".join(f"common line {k}" for k in range(40))
     rows = [(1, shared, "a", 1), (2, f"x\n{shared}\nown end", "b", 2), (3, None, "c", 3), (4, "", None, None), (5, "single", "e", 5), (6, "single", "f", 6)]
